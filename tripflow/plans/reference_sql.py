@@ -1,0 +1,263 @@
+"""Reference SQL for the batch plans, written for DuckDB over the landed tables.
+
+Each constant states in plain SQL what one plan returns, over views named like
+the tables (``green_trips``, ``yellow_trips``, ``fhv_trips``, ``zone_lookup``,
+``yellow_trips_2024``). The tests run them in DuckDB and compare with Spark.
+Times are converted to UTC explicitly, and the dedup keeps the same row as
+the Spark plan: the first by every other column, ascending, nulls last.
+"""
+
+from __future__ import annotations
+
+from tripflow.schemas import FHV_COLUMNS, GREEN_COLUMNS, YELLOW_COLUMNS
+
+NULL_KEY_MARKER = "_surrogate_key_null_"
+
+
+def _utc(col: str) -> str:
+    return f"({col} AT TIME ZONE 'UTC')"
+
+
+def _text(col: str) -> str:
+    return f"strftime({_utc(col)}, '%Y-%m-%d %H:%M:%S')"
+
+
+def _int(col: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, '-?[0-9]+') THEN TRY_CAST({col} AS BIGINT) END"
+
+
+def _num(col: str) -> str:
+    return f"regexp_replace(CAST({col} AS VARCHAR), '\\.0$', '')"
+
+
+def _dedup(table: str, keys: list[str], columns: list[str], where: str) -> str:
+    rest = ", ".join(f"{c} ASC NULLS LAST" for c in columns + ["filename"] if c not in keys)
+    part = ", ".join(keys)
+    return (f"(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {part} "
+            f"ORDER BY {rest}) AS rn FROM {table} WHERE {where}) WHERE rn = 1)")
+
+
+def _stage(service: str) -> str:
+    if service == "green":
+        cols, p, d = GREEN_COLUMNS, "lpep_pickup_datetime", "lpep_dropoff_datetime"
+        trip_type, ehail = "CAST(trip_type AS BIGINT)", "CAST(ehail_fee AS DECIMAL(38,9))"
+        table = "green_trips"
+    else:
+        cols, p, d = YELLOW_COLUMNS, "tpep_pickup_datetime", "tpep_dropoff_datetime"
+        trip_type, ehail = "CAST(1 AS BIGINT)", "CAST(0 AS DECIMAL(38,9))"
+        table = "yellow_trips"
+    src = _dedup(table, ["VendorID", p], cols, "VendorID IS NOT NULL")
+
+    def money(c: str) -> str:
+        return f"CAST({c} AS DECIMAL(38,9))"
+
+    return f"""SELECT
+  md5(VendorID || '-' || coalesce({_text(p)} || '+00', '{NULL_KEY_MARKER}')) AS tripid,
+  {_int('VendorID')} AS vendorid,
+  {_int('RatecodeID')} AS ratecodeid,
+  {_int('PULocationID')} AS pickup_locationid,
+  {_int('DOLocationID')} AS dropoff_locationid,
+  {_utc(p)} AS pickup_datetime,
+  {_utc(d)} AS dropoff_datetime,
+  store_and_fwd_flag,
+  CAST(passenger_count AS BIGINT) AS passenger_count,
+  {money('trip_distance')} AS trip_distance,
+  {trip_type} AS trip_type,
+  {money('fare_amount')} AS fare_amount,
+  {money('extra')} AS extra,
+  {money('mta_tax')} AS mta_tax,
+  {money('tip_amount')} AS tip_amount,
+  {money('tolls_amount')} AS tolls_amount,
+  {ehail} AS ehail_fee,
+  {money('improvement_surcharge')} AS improvement_surcharge,
+  {money('total_amount')} AS total_amount,
+  coalesce(CAST(payment_type AS BIGINT), 0) AS payment_type,
+  CASE coalesce(CAST(payment_type AS BIGINT), 0)
+    WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge'
+    WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided trip'
+    ELSE 'EMPTY' END AS payment_type_description
+FROM {src}"""
+
+
+STAGE_GREEN_SQL = _stage("green")
+STAGE_YELLOW_SQL = _stage("yellow")
+
+STAGE_FHV_SQL = f"""SELECT
+  md5(dispatching_base_num || '-' || coalesce({_text('pickup_datetime')} || '+00', '{NULL_KEY_MARKER}')) AS tripid,
+  dispatching_base_num,
+  {_utc('pickup_datetime')} AS pickup_datetime,
+  {_utc('dropOff_datetime')} AS dropoff_datetime,
+  {_int('PUlocationID')} AS pickup_locationid,
+  {_int('DOlocationID')} AS dropoff_locationid,
+  SR_Flag,
+  Affiliated_base_number
+FROM {_dedup('fhv_trips', ['dispatching_base_num', 'pickup_datetime'], FHV_COLUMNS, 'dispatching_base_num IS NOT NULL')}"""
+
+ZONE_DIMENSION_SQL = """SELECT CAST(locationid AS BIGINT) AS locationid, borough, zone,
+  replace(service_zone, 'Boro', 'Green') AS service_zone
+FROM zone_lookup"""
+
+TRIP_FACT_SQL = f"""WITH g AS ({STAGE_GREEN_SQL}),
+y AS ({STAGE_YELLOW_SQL}),
+t AS (SELECT *, 'Green' AS service_type FROM g UNION ALL SELECT *, 'Yellow' AS service_type FROM y),
+z AS (SELECT * FROM ({ZONE_DIMENSION_SQL}) WHERE borough != 'Unknown')
+SELECT t.tripid, t.vendorid, t.service_type, t.ratecodeid, t.pickup_locationid,
+  pz.borough AS pickup_borough, pz.zone AS pickup_zone, t.dropoff_locationid,
+  dz.borough AS dropoff_borough, dz.zone AS dropoff_zone, t.pickup_datetime,
+  CASE WHEN year(t.pickup_datetime) IN (2019, 2020) THEN CAST(year(t.pickup_datetime) AS VARCHAR)
+       ELSE 'UNKNOWN' END AS pickup_year,
+  coalesce('Q' || CAST(quarter(t.pickup_datetime) AS VARCHAR), 'UNKNOWN') AS pickup_quarter,
+  t.dropoff_datetime, t.store_and_fwd_flag, t.passenger_count, t.trip_distance, t.trip_type,
+  t.fare_amount, t.extra, t.mta_tax, t.tip_amount, t.tolls_amount, t.ehail_fee,
+  t.improvement_surcharge, t.total_amount, t.payment_type, t.payment_type_description
+FROM t JOIN z AS pz ON t.pickup_locationid = pz.locationid
+       JOIN z AS dz ON t.dropoff_locationid = dz.locationid"""
+
+FHV_TRIP_DIM_SQL = f"""WITH s AS ({STAGE_FHV_SQL}),
+z AS (SELECT * FROM ({ZONE_DIMENSION_SQL}) WHERE borough != 'Unknown')
+SELECT s.tripid, s.dispatching_base_num, s.pickup_datetime,
+  CAST(year(s.pickup_datetime) AS BIGINT) AS pickup_year,
+  CAST(quarter(s.pickup_datetime) AS BIGINT) AS pickup_quarter,
+  CAST(month(s.pickup_datetime) AS BIGINT) AS pickup_month,
+  s.dropoff_datetime, s.pickup_locationid, pz.borough AS pickup_borough, pz.zone AS pickup_zone,
+  s.dropoff_locationid, dz.borough AS dropoff_borough, dz.zone AS dropoff_zone,
+  s.SR_Flag, s.Affiliated_base_number
+FROM s LEFT JOIN z AS pz ON s.pickup_locationid = pz.locationid
+       LEFT JOIN z AS dz ON s.dropoff_locationid = dz.locationid"""
+
+MONTHLY_ZONE_REVENUE_SQL = f"""WITH f AS ({TRIP_FACT_SQL})
+SELECT pickup_zone AS revenue_zone, date_trunc('month', pickup_datetime) AS revenue_month,
+  service_type,
+  CAST(sum(fare_amount) AS DECIMAL(38,9)) AS revenue_monthly_fare,
+  CAST(sum(extra) AS DECIMAL(38,9)) AS revenue_monthly_extra,
+  CAST(sum(mta_tax) AS DECIMAL(38,9)) AS revenue_monthly_mta_tax,
+  CAST(sum(tip_amount) AS DECIMAL(38,9)) AS revenue_monthly_tip_amount,
+  CAST(sum(tolls_amount) AS DECIMAL(38,9)) AS revenue_monthly_tolls_amount,
+  CAST(sum(ehail_fee) AS DECIMAL(38,9)) AS revenue_monthly_ehail_fee,
+  CAST(sum(improvement_surcharge) AS DECIMAL(38,9)) AS revenue_monthly_improvement_surcharge,
+  CAST(sum(total_amount) AS DECIMAL(38,9)) AS revenue_monthly_total_amount,
+  count(tripid) AS total_monthly_trips,
+  avg(passenger_count) AS avg_monthly_passenger_count,
+  CAST(avg(trip_distance) AS DOUBLE) AS avg_monthly_trip_distance
+FROM f GROUP BY 1, 2, 3"""
+
+QUARTERLY_REVENUE_SQL = f"""WITH f AS ({TRIP_FACT_SQL})
+SELECT pickup_year, pickup_quarter, service_type,
+  CAST(sum(total_amount) AS DECIMAL(38,9)) AS quarterly_total_amount
+FROM f GROUP BY 1, 2, 3"""
+
+
+def _fare_percentiles(where: str = "") -> str:
+    return f"""WITH f AS ({TRIP_FACT_SQL})
+SELECT service_type, CAST(year(pickup_datetime) AS BIGINT) AS revenue_year,
+  CAST(month(pickup_datetime) AS BIGINT) AS revenue_month,
+  quantile_cont(CAST(fare_amount AS DOUBLE), 0.97) AS p97_fare,
+  quantile_cont(CAST(fare_amount AS DOUBLE), 0.95) AS p95_fare,
+  quantile_cont(CAST(fare_amount AS DOUBLE), 0.90) AS p90_fare
+FROM f
+WHERE fare_amount > 0 AND trip_distance > 0 AND payment_type_description IN ('Cash', 'Credit card'){where}
+GROUP BY 1, 2, 3"""
+
+
+MONTHLY_FARE_PERCENTILES_SQL = _fare_percentiles()
+FARE_PERCENTILES_APRIL_2020_SQL = _fare_percentiles(
+    " AND year(pickup_datetime) = 2020 AND month(pickup_datetime) = 4")
+
+ROUTE_TRAVEL_TIME_P90_SQL = f"""WITH d AS ({FHV_TRIP_DIM_SQL})
+SELECT pickup_year, pickup_month, pickup_locationid, dropoff_locationid,
+  quantile_cont(CAST(epoch(dropoff_datetime) - epoch(pickup_datetime) AS DOUBLE), 0.9) AS p90_trip_duration
+FROM d GROUP BY 1, 2, 3, 4"""
+
+QUARTERLY_YOY_GROWTH_SQL = f"""WITH q AS ({QUARTERLY_REVENUE_SQL}),
+r AS (SELECT service_type AS taxi_type, CAST(pickup_year AS BIGINT) AS year,
+        CAST(substr(pickup_quarter, 2, 1) AS INTEGER) AS quarter,
+        pickup_year || '/' || pickup_quarter AS year_quarter, quarterly_total_amount AS revenue
+      FROM q WHERE pickup_year IN ('2019', '2020'))
+SELECT r.taxi_type, r.year, r.quarter, r.year_quarter, r.revenue, p.revenue AS prev_year_revenue,
+  CASE WHEN p.revenue != 0 THEN 100.0 * (CAST(r.revenue AS DOUBLE) - CAST(p.revenue AS DOUBLE))
+       / CAST(p.revenue AS DOUBLE) END AS yoy_growth
+FROM r LEFT JOIN r AS p ON p.taxi_type = r.taxi_type AND p.quarter = r.quarter AND p.year = r.year - 1"""
+
+DEDUP_BY_KEY_SQL = f"""SELECT dispatching_base_num, {_utc('pickup_datetime')} AS pickup_datetime,
+  {_utc('dropOff_datetime')} AS dropOff_datetime, PUlocationID, DOlocationID, SR_Flag,
+  Affiliated_base_number, filename
+FROM {_dedup('fhv_trips', ['dispatching_base_num', 'pickup_datetime'], FHV_COLUMNS, 'TRUE')}"""
+
+ROW_COUNT_SQL = "SELECT count(*) AS total_records FROM fhv_trips"
+
+ZERO_FARE_COUNT_SQL = "SELECT count(*) AS zero_fare_trips FROM yellow_trips_2024 WHERE fare_amount = 0"
+
+DISTINCT_PICKUP_COUNT_SQL = (
+    "SELECT count(DISTINCT PULocationID) AS distinct_pulocations FROM yellow_trips_2024")
+
+VENDORS_IN_RANGE_SQL = f"""SELECT DISTINCT VendorID FROM yellow_trips_2024
+WHERE {_utc('tpep_dropoff_datetime')} BETWEEN TIMESTAMP '2024-03-01 00:00:00'
+  AND TIMESTAMP '2024-03-15 00:00:00'"""
+
+LOADED_ROW_COUNT_SQL = (
+    "SELECT count(*) AS total_rows FROM yellow_trips WHERE filename LIKE 'yellow_tripdata_2020%'")
+
+_YELLOW_OUT = ", ".join(
+    _utc(c) + f" AS {c}" if c.endswith("datetime") else c for c in YELLOW_COLUMNS + ["filename"])
+
+FINGERPRINT_HEX_SQL = f"""SELECT {_YELLOW_OUT},
+  md5(concat_ws('', VendorID, {_text('tpep_pickup_datetime')}, {_text('tpep_dropoff_datetime')},
+    PULocationID, DOLocationID, {_num('fare_amount')}, {_num('trip_distance')})) AS unique_row_id
+FROM yellow_trips"""
+
+FINGERPRINT_BINARY_SQL = f"""SELECT {_YELLOW_OUT},
+  unhex(md5(concat_ws('', VendorID, {_text('tpep_pickup_datetime')} || '+00',
+    {_text('tpep_dropoff_datetime')} || '+00', PULocationID, DOLocationID))) AS unique_row_id
+FROM yellow_trips"""
+
+CHECK_UNIQUE_SQL = f"""SELECT unique_row_id AS value, count(*) AS n FROM ({FINGERPRINT_HEX_SQL})
+WHERE unique_row_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"""
+
+CHECK_NOT_NULL_SQL = f"""SELECT dispatching_base_num, {_utc('pickup_datetime')} AS pickup_datetime,
+  {_utc('dropOff_datetime')} AS dropOff_datetime, PUlocationID, DOlocationID, SR_Flag,
+  Affiliated_base_number, filename
+FROM fhv_trips WHERE dispatching_base_num IS NULL"""
+
+CHECK_RELATIONSHIP_SQL = f"""SELECT {_YELLOW_OUT} FROM yellow_trips
+WHERE {_int('DOLocationID')} IS NOT NULL
+  AND {_int('DOLocationID')} NOT IN (SELECT locationid FROM zone_lookup WHERE locationid IS NOT NULL)"""
+
+CHECK_ACCEPTED_VALUES_SQL = """SELECT payment_type, count(*) AS n FROM yellow_trips
+WHERE payment_type IS NOT NULL AND payment_type NOT IN (1, 2, 3, 4, 5, 6) GROUP BY 1"""
+
+
+def _count_check(model_sql: str, model: str, column: str, check: str, severity: str) -> str:
+    if check == "unique":
+        body = (f"SELECT count(*) FROM (SELECT {column} FROM ({model_sql}) WHERE {column} IS NOT NULL "
+                f"GROUP BY 1 HAVING count(*) > 1)")
+    elif check == "not_null":
+        body = f"SELECT count(*) FROM ({model_sql}) WHERE {column} IS NULL"
+    elif check == "relationships":
+        body = (f"SELECT count(*) FROM ({model_sql}) WHERE {column} IS NOT NULL AND {column} NOT IN "
+                f"(SELECT locationid FROM zone_lookup WHERE locationid IS NOT NULL)")
+    else:
+        body = (f"SELECT count(*) FROM (SELECT DISTINCT {column} FROM ({model_sql}) "
+                f"WHERE {column} IS NOT NULL AND {column} NOT IN (1, 2, 3, 4, 5, 6))")
+    return (f"SELECT '{model}' AS model, '{column}' AS column_name, '{check}' AS check_name, "
+            f"'{severity}' AS severity, CAST(({body}) AS BIGINT) AS failures")
+
+
+_CHECKS = [
+    (STAGE_GREEN_SQL, "stg_green_tripdata", "tripid", "unique", "warn"),
+    (STAGE_GREEN_SQL, "stg_green_tripdata", "tripid", "not_null", "warn"),
+    (STAGE_GREEN_SQL, "stg_green_tripdata", "pickup_locationid", "relationships", "warn"),
+    (STAGE_GREEN_SQL, "stg_green_tripdata", "dropoff_locationid", "relationships", "error"),
+    (STAGE_GREEN_SQL, "stg_green_tripdata", "payment_type", "accepted_values", "warn"),
+    (STAGE_YELLOW_SQL, "stg_yellow_tripdata", "tripid", "unique", "warn"),
+    (STAGE_YELLOW_SQL, "stg_yellow_tripdata", "tripid", "not_null", "warn"),
+    (STAGE_YELLOW_SQL, "stg_yellow_tripdata", "pickup_locationid", "relationships", "warn"),
+    (STAGE_YELLOW_SQL, "stg_yellow_tripdata", "dropoff_locationid", "relationships", "warn"),
+    (STAGE_YELLOW_SQL, "stg_yellow_tripdata", "payment_type", "accepted_values", "warn"),
+    (ZONE_DIMENSION_SQL, "dim_zones", "locationid", "unique", "error"),
+    (ZONE_DIMENSION_SQL, "dim_zones", "locationid", "not_null", "error"),
+    (MONTHLY_ZONE_REVENUE_SQL, "dm_monthly_zone_revenue", "revenue_monthly_total_amount", "not_null",
+     "error"),
+]
+
+QUALITY_REPORT_SQL = ("SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status FROM ("
+                      + "\nUNION ALL\n".join(_count_check(*c) for c in _CHECKS) + ")")
