@@ -32,23 +32,29 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
 
 
+def ensure_table(source: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Creates an empty Parquet table with ``source``'s columns at ``path`` if absent."""
+    if table_exists(source.sparkSession, path):
+        return
+    writer = source.limit(0).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def merge_insert_only(spark: SparkSession, source: DataFrame, target_path: str,
                       key: str | Sequence[str], partition_by: Sequence[str] = ()) -> int:
     """Appends to the Parquet table at ``target_path`` every source row whose key is
-    absent there; never updates. Creates the table when absent. Returns the
-    number of rows appended, so a rerun of the same source appends 0.
+    absent there; never updates. Creates the (empty) table when absent.
+    Returns the number of rows appended, so a rerun of the same source
+    appends 0.
 
     The new rows are computed against the target as it was before the run and
-    materialized before the append, so reading and writing the same table in
-    one job cannot see its own output.
+    checkpointed before the append, so the write never reads its own output,
+    and a source that fails while being evaluated appends nothing.
     """
-    if not table_exists(spark, target_path):
-        writer = source.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target_path)
-        return spark.read.parquet(target_path).count()
-    target = spark.read.parquet(target_path)
+    ensure_table(source, target_path, partition_by)
+    target = spark.read.schema(source.schema).parquet(target_path)
     fresh = new_rows(source, target, key, partition_by).checkpoint(eager=True)
     n = fresh.count()
     if n:
