@@ -9,13 +9,16 @@ DataFrame, without collecting it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from tripflow.functions import fingerprint_binary, fingerprint_hex
 from tripflow.operators import checks
 from tripflow.operators.dedup import dedup_by_key
 from tripflow.plans import marts, models, profiling
-from tripflow.sources.tables import read_table
+from tripflow.plans.publish import ensure_namespace, publish_models
+from tripflow.session import fresh_path
+from tripflow.sources.tables import read_table, reload_table, table_from_query, write_partitioned
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -164,3 +167,41 @@ def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+
+
+WORK_NAMESPACE = "tripflow_work"
+
+
+def staging_reload_job(spark: SparkSession, root: str) -> DataFrame:
+    """Reloads a staging table with the earliest landed yellow file, then with the
+    latest one; the table holds exactly the latest file's rows afterwards."""
+    yellow = _t(spark, root, "yellow_trips")
+    name = f"{ensure_namespace(spark, WORK_NAMESPACE)}.yellow_tripdata_staging"
+    bounds = yellow.agg(F.min("filename").alias("lo"), F.max("filename").alias("hi")).first()
+    for file_name in (bounds.lo, bounds.hi):
+        out = reload_table(yellow.where(F.col("filename") == file_name), name)
+    return out
+
+
+def table_from_query_job(spark: SparkSession, root: str) -> DataFrame:
+    _t(spark, root, "yellow_trips_2024").createOrReplaceTempView("yellow_trips_2024")
+    name = f"{ensure_namespace(spark, WORK_NAMESPACE)}.yellow_tripdata_2024_copy"
+    return table_from_query(spark, "SELECT * FROM yellow_trips_2024", name)
+
+
+def date_partitioned_write_job(spark: SparkSession, root: str) -> DataFrame:
+    path = fresh_path(spark, "green-by-pickup-date")
+    write_partitioned(_t(spark, root, "green_trips"), path, "lpep_pickup_datetime", "pickup_date")
+    return spark.read.parquet(path)
+
+
+def clustered_write_job(spark: SparkSession, root: str) -> DataFrame:
+    path = fresh_path(spark, "yellow-2024-by-dropoff-date")
+    write_partitioned(_t(spark, root, "yellow_trips_2024"), path, "tpep_dropoff_datetime", "dropoff_date",
+                      cluster_by=["VendorID"])
+    return spark.read.parquet(path)
+
+
+def publish_models_job(spark: SparkSession, root: str) -> DataFrame:
+    raw = {name: _t(spark, root, name) for name in ("green_trips", "yellow_trips", "fhv_trips", "zone_lookup")}
+    return publish_models(spark, raw, target="trips_core", staging="trips_staging")

@@ -27,20 +27,36 @@ def with_date(df: DataFrame, ts: str, name: str) -> DataFrame:
     return df.withColumn(name, F.to_date(F.col(ts)))
 
 
-def write_partitioned(df: DataFrame, path: str, ts: str, date_col: str,
-                      cluster_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Stores ``df`` partitioned by the calendar date of ``ts``.
+def _laid_out(df: DataFrame, ts: str, date_col: str, cluster_by: Sequence[str]) -> DataFrame:
+    """Range-partitioned on (date, cluster columns or the timestamp), then sorted.
 
-    Rows are shuffled by date so each date's rows land in one task and each
-    stored file holds one date only; with ``cluster_by`` the rows of each file
-    are sorted by those columns, which keeps Parquet min/max statistics narrow
-    for filters on them. At scale the number of files per date follows the
-    shuffle's adaptive partition sizes rather than one file per task.
+    Range partitioning samples the keys, so a date holding a large share of
+    the rows is split over several tasks (several files of that one date)
+    instead of landing in one task, and each file covers a narrow range of
+    the cluster columns.
     """
     dated = with_date(df, ts, date_col)
-    laid = dated.repartition(date_col)
-    laid = laid.sortWithinPartitions(date_col, *cluster_by)
-    laid.write.mode(mode).partitionBy(date_col).parquet(path)
+    within = list(cluster_by) or [ts]
+    return dated.repartitionByRange(date_col, *within).sortWithinPartitions(date_col, *within)
+
+
+def save_partitioned_table(df: DataFrame, name: str, ts: str, date_col: str,
+                           cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Creates or replaces the managed table ``name`` partitioned by the date of
+    ``ts`` and sorted by ``cluster_by`` inside each date; see :func:`write_partitioned`."""
+    (_laid_out(df, ts, date_col, cluster_by).write.mode("overwrite")
+     .option("overwriteSchema", "true").partitionBy(date_col).saveAsTable(name))
+    return df.sparkSession.table(name)
+
+
+def write_partitioned(df: DataFrame, path: str, ts: str, date_col: str,
+                      cluster_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+    """Stores ``df`` partitioned by the calendar date of ``ts`` (null dates in the
+    null partition); every stored file holds one date only. With ``cluster_by``
+    the rows of each file are sorted by those columns, which keeps Parquet
+    min/max statistics narrow for filters on them.
+    """
+    _laid_out(df, ts, date_col, cluster_by).write.mode(mode).partitionBy(date_col).parquet(path)
 
 
 def save_table(df: DataFrame, name: str) -> DataFrame:
@@ -61,3 +77,9 @@ def reload_table(df: DataFrame, name: str) -> DataFrame:
         df.limit(0).write.saveAsTable(name)
     df.write.insertInto(name, overwrite=True)
     return spark.table(name)
+
+
+def table_from_query(spark: SparkSession, query: str, name: str) -> DataFrame:
+    """Creates or replaces the managed table ``name`` from the result of SQL ``query``."""
+    configure(spark)
+    return save_table(spark.sql(query), name)
