@@ -30,23 +30,27 @@ def _num(col: str) -> str:
     return f"regexp_replace(CAST({col} AS VARCHAR), '\\.0$', '')"
 
 
-def _dedup(table: str, keys: list[str], columns: list[str], where: str) -> str:
-    rest = ", ".join(f"{c} ASC NULLS LAST" for c in columns + ["filename"] if c not in keys)
+def _dedup(table: str, keys: list[str], columns: list[str], where: str,
+           order: list[str] | None = None) -> str:
+    order = order if order is not None else columns + ["filename"]
+    rest = ", ".join(f"{c} ASC NULLS LAST" for c in order if c not in keys)
     part = ", ".join(keys)
     return (f"(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {part} "
             f"ORDER BY {rest}) AS rn FROM {table} WHERE {where}) WHERE rn = 1)")
 
 
-def _stage(service: str) -> str:
+def stage_sql(service: str, table: str | None = None, order: list[str] | None = None) -> str:
+    """Staging of ``table`` (default: the service's landed table); ``order`` is the
+    column order whose remaining columns pick the surviving row of a key."""
     if service == "green":
         cols, p, d = GREEN_COLUMNS, "lpep_pickup_datetime", "lpep_dropoff_datetime"
         trip_type, ehail = "CAST(trip_type AS BIGINT)", "CAST(ehail_fee AS DECIMAL(38,9))"
-        table = "green_trips"
+        table = table or "green_trips"
     else:
         cols, p, d = YELLOW_COLUMNS, "tpep_pickup_datetime", "tpep_dropoff_datetime"
         trip_type, ehail = "CAST(1 AS BIGINT)", "CAST(0 AS DECIMAL(38,9))"
-        table = "yellow_trips"
-    src = _dedup(table, ["VendorID", p], cols, "VendorID IS NOT NULL")
+        table = table or "yellow_trips"
+    src = _dedup(table, ["VendorID", p], cols, "VendorID IS NOT NULL", order)
 
     def money(c: str) -> str:
         return f"CAST({c} AS DECIMAL(38,9))"
@@ -79,8 +83,8 @@ def _stage(service: str) -> str:
 FROM {src}"""
 
 
-STAGE_GREEN_SQL = _stage("green")
-STAGE_YELLOW_SQL = _stage("yellow")
+STAGE_GREEN_SQL = stage_sql("green")
+STAGE_YELLOW_SQL = stage_sql("yellow")
 
 STAGE_FHV_SQL = f"""SELECT
   md5(dispatching_base_num || '-' || coalesce({_text('pickup_datetime')} || '+00', '{NULL_KEY_MARKER}')) AS tripid,
@@ -97,10 +101,15 @@ ZONE_DIMENSION_SQL = """SELECT CAST(locationid AS BIGINT) AS locationid, borough
   replace(service_zone, 'Boro', 'Green') AS service_zone
 FROM zone_lookup"""
 
-TRIP_FACT_SQL = f"""WITH g AS ({STAGE_GREEN_SQL}),
-y AS ({STAGE_YELLOW_SQL}),
+def trip_fact_sql(green: str, yellow: str) -> str:
+    """The trip fact over the given staged green and yellow SQL."""
+    return TRIP_FACT_TEMPLATE.replace("{green}", green).replace("{yellow}", yellow)
+
+
+TRIP_FACT_TEMPLATE = """WITH g AS ({green}),
+y AS ({yellow}),
 t AS (SELECT *, 'Green' AS service_type FROM g UNION ALL SELECT *, 'Yellow' AS service_type FROM y),
-z AS (SELECT * FROM ({ZONE_DIMENSION_SQL}) WHERE borough != 'Unknown')
+z AS (SELECT * FROM (ZONES) WHERE borough != 'Unknown')
 SELECT t.tripid, t.vendorid, t.service_type, t.ratecodeid, t.pickup_locationid,
   pz.borough AS pickup_borough, pz.zone AS pickup_zone, t.dropoff_locationid,
   dz.borough AS dropoff_borough, dz.zone AS dropoff_zone, t.pickup_datetime,
@@ -111,7 +120,9 @@ SELECT t.tripid, t.vendorid, t.service_type, t.ratecodeid, t.pickup_locationid,
   t.fare_amount, t.extra, t.mta_tax, t.tip_amount, t.tolls_amount, t.ehail_fee,
   t.improvement_surcharge, t.total_amount, t.payment_type, t.payment_type_description
 FROM t JOIN z AS pz ON t.pickup_locationid = pz.locationid
-       JOIN z AS dz ON t.dropoff_locationid = dz.locationid"""
+       JOIN z AS dz ON t.dropoff_locationid = dz.locationid""".replace("ZONES", ZONE_DIMENSION_SQL)
+
+TRIP_FACT_SQL = trip_fact_sql(STAGE_GREEN_SQL, STAGE_YELLOW_SQL)
 
 FHV_TRIP_DIM_SQL = f"""WITH s AS ({STAGE_FHV_SQL}),
 z AS (SELECT * FROM ({ZONE_DIMENSION_SQL}) WHERE borough != 'Unknown')
@@ -125,7 +136,11 @@ SELECT s.tripid, s.dispatching_base_num, s.pickup_datetime,
 FROM s LEFT JOIN z AS pz ON s.pickup_locationid = pz.locationid
        LEFT JOIN z AS dz ON s.dropoff_locationid = dz.locationid"""
 
-MONTHLY_ZONE_REVENUE_SQL = f"""WITH f AS ({TRIP_FACT_SQL})
+def monthly_zone_revenue_sql(fact: str) -> str:
+    return MONTHLY_ZONE_REVENUE_TEMPLATE.replace("{fact}", fact)
+
+
+MONTHLY_ZONE_REVENUE_TEMPLATE = """WITH f AS ({fact})
 SELECT pickup_zone AS revenue_zone, date_trunc('month', pickup_datetime) AS revenue_month,
   service_type,
   CAST(sum(fare_amount) AS DECIMAL(38,9)) AS revenue_monthly_fare,
@@ -141,6 +156,8 @@ SELECT pickup_zone AS revenue_zone, date_trunc('month', pickup_datetime) AS reve
   CAST(avg(trip_distance) AS DOUBLE) AS avg_monthly_trip_distance
 FROM f GROUP BY 1, 2, 3"""
 
+MONTHLY_ZONE_REVENUE_SQL = monthly_zone_revenue_sql(TRIP_FACT_SQL)
+
 QUARTERLY_REVENUE_SQL = f"""WITH f AS ({TRIP_FACT_SQL})
 SELECT pickup_year, pickup_quarter, service_type,
   CAST(sum(total_amount) AS DECIMAL(38,9)) AS quarterly_total_amount
@@ -261,3 +278,41 @@ _CHECKS = [
 
 QUALITY_REPORT_SQL = ("SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status FROM ("
                       + "\nUNION ALL\n".join(_count_check(*c) for c in _CHECKS) + ")")
+
+_GREEN_OUT = ", ".join(
+    _utc(c) + f" AS {c}" if c.endswith("datetime") else c for c in GREEN_COLUMNS + ["filename"])
+
+_Y2024 = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
+          "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type", "fare_amount",
+          "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
+          "congestion_surcharge", "Airport_fee"]
+_Y2024_OUT = ", ".join(_utc(c) + f" AS {c}" if c.endswith("datetime") else c for c in _Y2024)
+
+STAGING_RELOAD_SQL = f"""SELECT {_YELLOW_OUT} FROM yellow_trips
+WHERE filename = (SELECT max(filename) FROM yellow_trips)"""
+
+TABLE_FROM_QUERY_SQL = f"SELECT {_Y2024_OUT} FROM yellow_trips_2024"
+
+DATE_PARTITIONED_WRITE_SQL = f"""SELECT {_GREEN_OUT},
+  CAST({_utc('lpep_pickup_datetime')} AS DATE) AS pickup_date FROM green_trips"""
+
+CLUSTERED_WRITE_SQL = f"""SELECT {_Y2024_OUT},
+  CAST({_utc('tpep_dropoff_datetime')} AS DATE) AS dropoff_date FROM yellow_trips_2024"""
+
+_PUBLISHED = [
+    ("stg_green_tripdata", "view", "trips_staging", STAGE_GREEN_SQL),
+    ("stg_yellow_tripdata", "view", "trips_staging", STAGE_YELLOW_SQL),
+    ("stg_fhv_tripdata", "view", "trips_staging", STAGE_FHV_SQL),
+    ("dim_zones", "view", "trips_staging", ZONE_DIMENSION_SQL),
+    ("fact_trips", "table", "trips_core", TRIP_FACT_SQL),
+    ("dim_fhv_trips", "table", "trips_core", FHV_TRIP_DIM_SQL),
+    ("dm_monthly_zone_revenue", "table", "trips_core", MONTHLY_ZONE_REVENUE_SQL),
+    ("fct_taxi_trips_quarterly_revenue", "table", "trips_core", QUARTERLY_REVENUE_SQL),
+    ("fct_taxi_trips_monthly_fare_p95", "table", "trips_core", FARE_PERCENTILES_APRIL_2020_SQL),
+    ("fct_fhv_monthly_zone_traveltime_p90", "table", "trips_core", ROUTE_TRAVEL_TIME_P90_SQL),
+]
+
+PUBLISH_MODELS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS object_name, '{kind}' AS kind, '{ns}' AS namespace, "
+    f"CAST((SELECT count(*) FROM ({sql})) AS BIGINT) AS row_count"
+    for name, kind, ns, sql in _PUBLISHED)
