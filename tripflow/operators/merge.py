@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.session import checkpointed
+
 
 def new_rows(source: DataFrame, target: DataFrame, key: str | Sequence[str],
              partition_by: Sequence[str] = ()) -> DataFrame:
@@ -55,7 +57,7 @@ def merge_insert_only(spark: SparkSession, source: DataFrame, target_path: str,
     """
     ensure_table(source, target_path, partition_by)
     target = spark.read.schema(source.schema).parquet(target_path)
-    fresh = new_rows(source, target, key, partition_by).checkpoint(eager=True)
+    fresh = checkpointed(new_rows(source, target, key, partition_by))
     n = fresh.count()
     if n:
         writer = fresh.write.mode("append")

@@ -20,13 +20,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.functions import fingerprint_binary, fingerprint_hex
 from tripflow.operators.lookup import maybe_broadcast
 from tripflow.operators.merge import merge_insert_only
-from tripflow.schemas import COLUMNS, DROPOFF, PICKUP
+from tripflow.schemas import COLUMNS, DROPOFF, PICKUP, trip_schema
+from tripflow.session import checkpointed, configure
 from tripflow.sources.landed import bind_fields, header_of, read_numbered_lines, service_of
-from tripflow.session import configure
 
 PARTITION_COLUMN = "pickup_date"
 
@@ -202,8 +203,25 @@ def load_or_nothing(rows: DataFrame, schema) -> DataFrame:
     malformed (the load as a whole failed and returns nothing)."""
     spark = rows.sparkSession
     try:
-        return rows.checkpoint(eager=True)
+        return checkpointed(rows)
     except Exception as exc:
         if not is_malformed(exc):
             raise
         return spark.createDataFrame([], schema)
+
+
+def master_schema(service: str, profile: str = "float") -> T.StructType:
+    """Columns of a master table: ``unique_row_id``, ``filename``, the service's columns
+    and, for the decimal profile, the ``pickup_date`` partition column."""
+    key = T.StringType() if profile == "float" else T.BinaryType()
+    fields = [T.StructField("unique_row_id", key), T.StructField("filename", T.StringType()),
+              *trip_schema(service, profile).fields]
+    if profile == "decimal":
+        fields.append(T.StructField(PARTITION_COLUMN, T.DateType()))
+    return T.StructType(fields)
+
+
+def read_master(spark: SparkSession, path: str, service: str, profile: str = "float") -> DataFrame:
+    """The master table at ``path`` with its declared columns (also when it is still empty)."""
+    cols = ["unique_row_id", "filename", *COLUMNS[service]]
+    return spark.read.schema(master_schema(service, profile)).parquet(path).select(*cols)

@@ -42,3 +42,13 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the work folder for one run of a job."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df`` materialized in the shared checkpoint folder, its lineage cut.
+
+    Reliable checkpoints survive the loss of executors; the folder is the
+    session's own (see :func:`work_dir`).
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

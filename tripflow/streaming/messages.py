@@ -39,26 +39,17 @@ def trips_to_messages(trips: DataFrame) -> DataFrame:
     return trips.select(F.to_json(payload, {"ignoreNullFields": "false"}).alias("message"))
 
 
-def _field(v: Column, name: str) -> tuple[Column, Column]:
-    """(value as variant, its JSON type name) of a top-level key, exact case."""
-    x = F.try_variant_get(v, f"$.{name}", "variant")
-    return x, F.schema_of_variant(x)
+def _text(x: Column) -> Column:
+    return F.when(F.schema_of_variant(x) == "STRING", F.try_variant_get(x, "$", "string"))
 
 
-def _text(v: Column, name: str) -> Column:
-    x, t = _field(v, name)
-    return F.when(t == "STRING", F.try_variant_get(v, f"$.{name}", "string"))
+def _whole_int(x: Column) -> Column:
+    d = F.try_variant_get(x, "$", "double")
+    return F.when(F.schema_of_variant(x).rlike(NUMERIC_TYPES) & (d == F.floor(d)), d.try_cast("int"))
 
 
-def _whole_int(v: Column, name: str) -> Column:
-    x, t = _field(v, name)
-    d = F.try_variant_get(v, f"$.{name}", "double")
-    return F.when(t.rlike(NUMERIC_TYPES) & (d == F.floor(d)), d.try_cast("int"))
-
-
-def _double(v: Column, name: str) -> Column:
-    x, t = _field(v, name)
-    return F.when(t.rlike(NUMERIC_TYPES), F.try_variant_get(v, f"$.{name}", "double"))
+def _double(x: Column) -> Column:
+    return F.when(F.schema_of_variant(x).rlike(NUMERIC_TYPES), F.try_variant_get(x, "$", "double"))
 
 
 def event_time_of(text: Column) -> Column:
@@ -66,33 +57,43 @@ def event_time_of(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_TEXT), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
+TEXT_FIELDS = ["lpep_pickup_datetime", "lpep_dropoff_datetime"]
+INT_FIELDS = ["PULocationID", "DOLocationID", "passenger_count"]
+DOUBLE_FIELDS = ["trip_distance", "tip_amount"]
+
+
 def decode_messages(raw: DataFrame, payload: str = "payload", keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
     """Every message with its decoded fields, ``event_time`` and a set-aside ``reason``.
 
     reason: 'null_payload', 'not_json' (not a JSON object, truncated text
     included) or 'bad_event_time' (dropoff absent, null, not text or not an
     exact real time); null for a message that gives a trip with an event time.
+
+    The stages are separate projections whose outputs are each used several
+    times, so the optimizer keeps them apart: every payload is parsed once
+    and every key is looked up once. The decoded record leaves through a
+    one-row ``inline``, so a filter on it (such as on ``reason``) stays above
+    the decoding instead of being pushed down and re-parsing the payload.
     """
-    v = F.try_parse_json(F.col(payload))
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    dropoff = _text(v, "lpep_dropoff_datetime")
-    event_time = F.when(is_object, event_time_of(dropoff))
-    reason = (F.when(F.col(payload).isNull(), "null_payload")
-              .when(~F.coalesce(is_object, F.lit(False)), "not_json")
-              .when(event_time.isNull(), "bad_event_time"))
-    return raw.select(
-        *keep,
-        F.col(payload).alias("payload"),
-        F.when(is_object, _text(v, "lpep_pickup_datetime")).alias("lpep_pickup_datetime"),
-        F.when(is_object, dropoff).alias("lpep_dropoff_datetime"),
-        F.when(is_object, _whole_int(v, "PULocationID")).alias("PULocationID"),
-        F.when(is_object, _whole_int(v, "DOLocationID")).alias("DOLocationID"),
-        F.when(is_object, _whole_int(v, "passenger_count")).alias("passenger_count"),
-        F.when(is_object, _double(v, "trip_distance")).alias("trip_distance"),
-        F.when(is_object, _double(v, "tip_amount")).alias("tip_amount"),
-        event_time.alias("event_time"),
-        reason.alias("reason"),
-    )
+    keep = list(keep)
+    parsed = raw.select(*keep, F.col(payload).alias("payload"), F.try_parse_json(F.col(payload)).alias("__v"))
+    parts = parsed.select(
+        *keep, "payload",
+        F.coalesce(F.schema_of_variant("__v").startswith("OBJECT"), F.lit(False)).alias("__obj"),
+        *[F.try_variant_get("__v", f"$.{k}", "variant").alias(f"__{k}") for k in MESSAGE_FIELDS])
+    obj = F.col("__obj")
+    values = parts.select(
+        *keep, "payload", obj.alias("__obj"),
+        *[F.when(obj, _text(F.col(f"__{k}"))).alias(k) for k in TEXT_FIELDS],
+        *[F.when(obj, _whole_int(F.col(f"__{k}"))).alias(k) for k in INT_FIELDS],
+        *[F.when(obj, _double(F.col(f"__{k}"))).alias(k) for k in DOUBLE_FIELDS])
+    event_time = F.when(F.col("__obj"), event_time_of(F.col("lpep_dropoff_datetime")))
+    reason = (F.when(F.col("payload").isNull(), "null_payload")
+              .when(~F.col("__obj"), "not_json")
+              .when(F.col("event_time").isNull(), "bad_event_time"))
+    timed = values.withColumn("event_time", event_time)
+    record = F.struct(*[F.col(c) for c in keep], "payload", *MESSAGE_FIELDS, "event_time", reason.alias("reason"))
+    return timed.select(F.inline(F.array(record)))
 
 
 def messages_to_trips(raw: DataFrame) -> DataFrame:

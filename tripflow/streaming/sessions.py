@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import duration_minutes
 from tripflow.operators.lookup import maybe_broadcast
+from tripflow.session import checkpointed
 
 SESSION_COLUMNS = ["pu_location_id", "do_location_id", "trip_count", "window_start", "window_end"]
 
@@ -92,7 +93,10 @@ def late_messages(trips: DataFrame, gap: str = "5 minutes", delay: str = "5 seco
     maximum inside each block.
     """
     g, d = _gap_seconds(gap), _gap_seconds(delay)
-    t = offset_blocks(trips.where(F.col(ts).isNotNull()).select(order, ts), order, rows_per_block)
+    # Block edges need a count and quantiles before the main pass; the two
+    # columns involved are checkpointed once so the input is decoded only once.
+    timed = checkpointed(trips.where(F.col(ts).isNotNull()).select(order, ts))
+    t = offset_blocks(timed, order, rows_per_block)
     blocks = t.groupBy("blk").agg(F.max(ts).alias("bmax"))
     wb = Window.orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("blk", F.max("bmax").over(wb).alias("before_block"))
