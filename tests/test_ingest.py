@@ -166,3 +166,11 @@ def test_quarantine_sets_aside_bad_lines_and_loads_the_rest(spark, landing):
     assert sorted((r.line_no, r.reason) for r in out.collect()) == [(3, "missing_fields"), (4, "bad_value")]
     assert spark.read.parquet(masters["yellow"]).count() == 3
     assert spark.read.parquet(masters["yellow"]).where(F.col("fare_amount").isNull()).count() == 0
+
+
+def test_loads_without_files_create_an_empty_master(spark, landing):
+    write(landing, "green_tripdata_2019-01_000.csv", [])
+    master = tempfile.mkdtemp(prefix="m-") + "/m"
+    assert ingest.load_month(spark, landing, "yellow", "2019-05", master, "decimal") == 0
+    assert ingest.backfill(spark, landing, "yellow", "2019-01", "2019-12", master, "decimal") == 0
+    assert ingest.read_master(spark, master, "yellow", "decimal").count() == 0

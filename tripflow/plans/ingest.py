@@ -24,10 +24,10 @@ from pyspark.sql import types as T
 
 from tripflow.functions import fingerprint_binary, fingerprint_hex
 from tripflow.operators.lookup import maybe_broadcast
-from tripflow.operators.merge import merge_insert_only
+from tripflow.operators.merge import ensure_table, merge_insert_only
 from tripflow.schemas import COLUMNS, DROPOFF, PICKUP, trip_schema
 from tripflow.session import checkpointed, configure
-from tripflow.sources.landed import bind_fields, header_of, read_numbered_lines, service_of
+from tripflow.sources.landed import bind_fields, has_files, header_of, read_numbered_lines, service_of
 
 PARTITION_COLUMN = "pickup_date"
 
@@ -116,13 +116,21 @@ def load_month(spark: SparkSession, root: str, service: str, month: str, master_
     master lacks (repeats inside the month all go in); a malformed line fails
     the month and leaves the master unchanged. Returns the rows appended.
     """
+    parts = [PARTITION_COLUMN] if profile == "decimal" else []
+    if not has_files(spark, _month_paths(root, service, month)):
+        ensure_table(_empty_master(spark, service, profile), master_path, parts)
+        return 0
     lines = read_landed(spark, _month_paths(root, service, month))
     rows = strict_rows(lines, service, profile, allow_extra=(profile == "decimal"))
     keyed = with_master_key(rows, service, profile)
-    parts = [PARTITION_COLUMN] if profile == "decimal" else []
     return merge_insert_only(spark, keyed, master_path, "unique_row_id", parts)
 
 
+def _empty_master(spark: SparkSession, service: str, profile: str) -> DataFrame:
+    empty = spark.createDataFrame([], trip_schema(service, profile)).withColumn("file_name", F.lit(""))
+    return with_master_key(empty, service, profile)
+
+
 def _earliest_month_rows(keyed: DataFrame) -> DataFrame:
     """For each fingerprint, the rows of the earliest month that has it.
 
@@ -150,7 +158,12 @@ def backfill(spark: SparkSession, root: str, service: str, first: str, last: str
     earliest month carrying it go in; later months add none. Returns the rows
     appended; a rerun appends 0.
     """
-    lines = read_landed(spark, f"{root.rstrip('/')}/{service}_tripdata_*")
+    pattern = f"{root.rstrip('/')}/{service}_tripdata_*"
+    if not has_files(spark, pattern):
+        ensure_table(_empty_master(spark, service, profile), master_path,
+                     [PARTITION_COLUMN] if profile == "decimal" else [])
+        return 0
+    lines = read_landed(spark, pattern)
     lines = lines.withColumn("__month", file_month(F.col("file_name")))
     lines = lines.where(F.col("__month").between(first, last))
     bound = bind_fields(lines, service, profile, keep=("file_name", "line", "__month"))
@@ -170,26 +183,42 @@ def quarantine_load(spark: SparkSession, root: str, masters: Mapping[str, str],
     'bad_value' if a field within the schema's width does not parse; surplus
     trailing fields alone are accepted. Rejected lines are written to the
     quarantine table with file name, line number and reason; accepted lines
-    are loaded month by month in calendar order into ``masters[service]`` with
-    the float profile's fingerprint and insert-only rules. Returns the
-    quarantine table read back.
+    are loaded as if month by month in calendar order into
+    ``masters[service]`` with the float profile's fingerprint and
+    insert-only rules. Returns the quarantine table read back.
+
+    Accepted lines need no line numbers, so they take one plain scan of their
+    service's files. Only the rejected lines are numbered: the numbering's
+    per-split counts come from a second, parse-free scan, and the filter on
+    the reason runs before the join, so few rows meet it.
     """
-    numbered = read_numbered_lines(spark, f"{root.rstrip('/')}/*")
-    numbered = numbered.where(F.col("line_no") > 1).withColumn("__service", service_of(F.col("file_name")))
-    rejected = []
+    root = root.rstrip("/")
+    bad_reasons = ["missing_fields", "bad_value"]
+    present = [s for s in masters if has_files(spark, f"{root}/{s}_tripdata_*")]
     for service, master_path in masters.items():
-        lines = numbered.where(F.col("__service") == service).withColumn(
+        if service not in present:
+            ensure_table(_empty_master(spark, service, "float"), master_path)
+            continue
+        lines = read_landed(spark, f"{root}/{service}_tripdata_*").withColumn(
             "__month", file_month(F.col("file_name")))
-        bound = bind_fields(lines, service, "float", keep=("file_name", "line_no", "line", "__month"))
-        bad = bound.where(F.col("reason").isin("missing_fields", "bad_value"))
-        rejected.append(bad.select("file_name", "line_no", "reason", "line"))
-        good = bound.where(F.col("reason").isNull() | (F.col("reason") == "extra_fields"))
+        bound = bind_fields(lines, service, "float", keep=("file_name", "line", "__month"))
+        good = bound.where(~F.col("reason").isin(*bad_reasons) | F.col("reason").isNull())
         keyed = with_master_key(good, service, "float").withColumn("__month", file_month(F.col("filename")))
         _append(spark, _earliest_month_rows(keyed).drop("__month"), master_path, "float")
-    out = rejected[0]
-    for r in rejected[1:]:
-        out = out.unionByName(r)
-    out.write.mode("overwrite").parquet(quarantine_path)
+    schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+                           T.StructField("reason", T.StringType()), T.StructField("line", T.StringType())])
+    rejected = spark.createDataFrame([], schema)
+    if not present:
+        rejected.write.mode("overwrite").parquet(quarantine_path)
+        return spark.read.parquet(quarantine_path)
+    numbered = read_numbered_lines(spark, [f"{root}/{s}_tripdata_*" for s in present])
+    numbered = numbered.where(F.col("line_no") > 1)
+    for service in present:
+        mine = numbered.where(service_of(F.col("file_name")) == service)
+        bad = (bind_fields(mine, service, "float").where(F.col("reason").isin(*bad_reasons))
+               .select("file_name", "line_no", "reason", "line"))
+        rejected = rejected.unionByName(bad)
+    rejected.write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(quarantine_path)
 
 
