@@ -63,21 +63,45 @@ class Check:
     values: tuple = ()
 
 
+def _unique_failures(df: DataFrame, column: str) -> DataFrame:
+    return check_unique(df, column).agg(F.count(F.lit(1)).alias("failures"))
+
+
+def _scalar_failures(df: DataFrame, checks: Sequence[tuple[int, Check]],
+                     parent: DataFrame | None) -> DataFrame:
+    """Failure counts of every not-null, relationship and accepted-values check of one
+    model in a single aggregation: ``(check_index, failures)`` rows.
+
+    Relationship checks are flagged by left joins to the parent's ids, which
+    are broadcast when their size check passes.
+    """
+    flagged = df
+    aggs = []
+    for i, c in checks:
+        col = F.col(c.column)
+        if c.check == "not_null":
+            aggs.append(F.count(F.when(col.isNull(), 1)).alias(f"c{i}"))
+        elif c.check == "accepted_values":
+            bad = F.when(col.isNotNull() & ~col.isin(list(c.values)), col)
+            aggs.append(F.count_distinct(bad).alias(f"c{i}"))
+        elif c.check == "relationships":
+            if parent is None:
+                raise ValueError("a relationships check needs its parent table")
+            ids = maybe_broadcast(parent.select(F.col("locationid").alias(f"__p{i}")).distinct())
+            flagged = flagged.join(ids, col == F.col(f"__p{i}"), "left")
+            aggs.append(F.count(F.when(col.isNotNull() & F.col(f"__p{i}").isNull(), 1)).alias(f"c{i}"))
+        else:
+            raise ValueError(f"unknown check {c.check!r}")
+    row = flagged.agg(*aggs)
+    pairs = ", ".join(f"{i}, c{i}" for i, _ in checks)
+    return row.selectExpr(f"stack({len(checks)}, {pairs}) AS (check_index, failures)")
+
+
 def failures(df: DataFrame, check: Check, parent: DataFrame | None = None) -> DataFrame:
     """A one-row DataFrame with the failure count of ``check`` on ``df``."""
     if check.check == "unique":
-        bad = check_unique(df, check.column)
-    elif check.check == "not_null":
-        bad = check_not_null(df, check.column)
-    elif check.check == "relationships":
-        if parent is None:
-            raise ValueError("a relationships check needs its parent table")
-        bad = check_relationship(df, check.column, parent, "locationid", as_integer=False)
-    elif check.check == "accepted_values":
-        bad = check_accepted_values(df, check.column, check.values)
-    else:
-        raise ValueError(f"unknown check {check.check!r}")
-    return bad.agg(F.count(F.lit(1)).alias("failures"))
+        return _unique_failures(df, check.column)
+    return _scalar_failures(df, [(0, check)], parent).select("failures")
 
 
 REPORT_SCHEMA = T.StructType([
@@ -94,23 +118,33 @@ def quality_report(spark: SparkSession, checks: Sequence[Check], tables: dict[st
                    parent: DataFrame | None = None) -> DataFrame:
     """One row per check: model, column, check, severity, failures and status.
 
-    Each check is a distributed count; the union is evaluated as one job.
-    Status is 'pass' with no failures, else the check's severity.
+    Checks are grouped by model: all scalar checks of a model share one scan
+    and one aggregation, and each uniqueness check is one grouped count, so
+    a model is read once plus once per uniqueness check rather than once per
+    check. Status is 'pass' with no failures, else the check's severity.
     """
-    rows = []
-    for c in checks:
-        counted = failures(tables[c.model], c, parent)
-        rows.append(counted.select(
-            F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"),
-            F.lit(c.check).alias("check_name"), F.lit(c.severity).alias("severity"),
-            F.col("failures").cast("long").alias("failures"),
-            F.when(F.col("failures") == 0, "pass").otherwise(F.lit(c.severity)).alias("status")))
-    if not rows:
+    if not checks:
         return spark.createDataFrame([], REPORT_SCHEMA)
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    meta = spark.createDataFrame(
+        [(i, c.model, c.column, c.check, c.severity) for i, c in enumerate(checks)],
+        "check_index int, model string, column_name string, check_name string, severity string")
+    counted = []
+    for model in dict.fromkeys(c.model for c in checks):
+        mine = [(i, c) for i, c in enumerate(checks) if c.model == model]
+        scalar = [(i, c) for i, c in mine if c.check != "unique"]
+        if scalar:
+            counted.append(_scalar_failures(tables[model], scalar, parent))
+        for i, c in mine:
+            if c.check == "unique":
+                counted.append(_unique_failures(tables[model], c.column)
+                               .select(F.lit(i).alias("check_index"), "failures"))
+    out = counted[0]
+    for part in counted[1:]:
+        out = out.unionByName(part)
+    out = out.join(F.broadcast(meta), "check_index")
+    return out.select(
+        "model", "column_name", "check_name", "severity", F.col("failures").cast("long").alias("failures"),
+        F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity")).alias("status"))
 
 
 class QualityError(RuntimeError):

@@ -34,6 +34,39 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
 
 
+# At most this many distinct partition values are listed to prune the target.
+PRUNE_VALUE_LIMIT = 10_000
+
+
+def prune_to_source(source: DataFrame, target: DataFrame, partition_by: Sequence[str],
+                    limit: int = PRUNE_VALUE_LIMIT) -> DataFrame:
+    """The target restricted to the partition values present in the source.
+
+    The distinct values (pickup dates of one load: a few dozen) are listed on
+    the driver only when there are at most ``limit`` of them; the filter then
+    prunes target partitions at planning time, so a monthly load reads the
+    master's matching dates instead of its whole history. Beyond the limit
+    the target is left whole.
+    """
+    values = source.select(*partition_by).distinct().limit(limit + 1).collect()
+    if len(values) > limit:
+        return target
+    if len(partition_by) == 1:
+        c = partition_by[0]
+        present = [row[c] for row in values if row[c] is not None]
+        cond = F.col(c).isin(present)
+        if len(present) < len(values):
+            cond = cond | F.col(c).isNull()
+        return target.where(cond)
+    cond = F.lit(False)
+    for row in values:
+        match = F.lit(True)
+        for c in partition_by:
+            match = match & (F.col(c).isNull() if row[c] is None else F.col(c) == F.lit(row[c]))
+        cond = cond | match
+    return target.where(cond)
+
+
 def ensure_table(source: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Creates an empty Parquet table with ``source``'s columns at ``path`` if absent."""
     if table_exists(source.sparkSession, path):
@@ -57,6 +90,9 @@ def merge_insert_only(spark: SparkSession, source: DataFrame, target_path: str,
     """
     ensure_table(source, target_path, partition_by)
     target = spark.read.schema(source.schema).parquet(target_path)
+    if partition_by:
+        source = checkpointed(source)
+        target = prune_to_source(source, target, partition_by)
     fresh = checkpointed(new_rows(source, target, key, partition_by))
     n = fresh.count()
     if n:

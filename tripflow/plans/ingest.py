@@ -5,8 +5,10 @@ Two profiles, as the two master layouts require:
 * ``float``: integers as int, money as double, a seven-field hex MD5
   ``unique_row_id``; any malformed line fails the month.
 * ``decimal``: integers as bigint, money as decimal(38,9), a five-field
-  binary MD5 ``unique_row_id``, surplus trailing fields ignored, the master
-  partitioned by pickup date.
+  binary MD5 ``unique_row_id``, surplus trailing fields ignored.
+
+Both masters are partitioned by pickup date, so a load compares its rows
+only with the master dates it touches.
 
 A load is one plan: scan, bind, fingerprint, anti join against the master's
 keys, append. Malformed lines fail inside that plan (``raise_error`` in a
@@ -90,18 +92,16 @@ def read_csv_tolerant(spark: SparkSession, paths, service: str) -> DataFrame:
 
 
 def with_master_key(rows: DataFrame, service: str, profile: str) -> DataFrame:
-    """``unique_row_id`` and ``filename`` first, then the service's columns."""
+    """``unique_row_id`` and ``filename`` first, then the service's columns, then the
+    ``pickup_date`` the master is partitioned by (equal fingerprints share it)."""
     p, d = PICKUP[service], DROPOFF[service]
     if profile == "float":
         key = fingerprint_hex("VendorID", p, d, "PULocationID", "DOLocationID", "fare_amount",
                               "trip_distance")
     else:
         key = fingerprint_binary("VendorID", p, d, "PULocationID", "DOLocationID")
-    out = rows.select(key.alias("unique_row_id"), F.col("file_name").alias("filename"),
-                      *COLUMNS[service])
-    if profile == "decimal":
-        out = out.withColumn(PARTITION_COLUMN, F.to_date(F.col(p)))
-    return out
+    return rows.select(key.alias("unique_row_id"), F.col("file_name").alias("filename"),
+                       *COLUMNS[service], F.to_date(F.col(p)).alias(PARTITION_COLUMN))
 
 
 def _month_paths(root: str, service: str, month: str) -> str:
@@ -116,7 +116,7 @@ def load_month(spark: SparkSession, root: str, service: str, month: str, master_
     master lacks (repeats inside the month all go in); a malformed line fails
     the month and leaves the master unchanged. Returns the rows appended.
     """
-    parts = [PARTITION_COLUMN] if profile == "decimal" else []
+    parts = [PARTITION_COLUMN]
     if not has_files(spark, _month_paths(root, service, month)):
         ensure_table(_empty_master(spark, service, profile), master_path, parts)
         return 0
@@ -144,8 +144,7 @@ def _earliest_month_rows(keyed: DataFrame) -> DataFrame:
 
 
 def _append(spark: SparkSession, rows: DataFrame, master_path: str, profile: str) -> int:
-    parts = [PARTITION_COLUMN] if profile == "decimal" else []
-    return merge_insert_only(spark, rows, master_path, "unique_row_id", parts)
+    return merge_insert_only(spark, rows, master_path, "unique_row_id", [PARTITION_COLUMN])
 
 
 def backfill(spark: SparkSession, root: str, service: str, first: str, last: str,
@@ -160,8 +159,7 @@ def backfill(spark: SparkSession, root: str, service: str, first: str, last: str
     """
     pattern = f"{root.rstrip('/')}/{service}_tripdata_*"
     if not has_files(spark, pattern):
-        ensure_table(_empty_master(spark, service, profile), master_path,
-                     [PARTITION_COLUMN] if profile == "decimal" else [])
+        ensure_table(_empty_master(spark, service, profile), master_path, [PARTITION_COLUMN])
         return 0
     lines = read_landed(spark, pattern)
     lines = lines.withColumn("__month", file_month(F.col("file_name")))
@@ -197,7 +195,7 @@ def quarantine_load(spark: SparkSession, root: str, masters: Mapping[str, str],
     present = [s for s in masters if has_files(spark, f"{root}/{s}_tripdata_*")]
     for service, master_path in masters.items():
         if service not in present:
-            ensure_table(_empty_master(spark, service, "float"), master_path)
+            ensure_table(_empty_master(spark, service, "float"), master_path, [PARTITION_COLUMN])
             continue
         lines = read_landed(spark, f"{root}/{service}_tripdata_*").withColumn(
             "__month", file_month(F.col("file_name")))
@@ -241,13 +239,10 @@ def load_or_nothing(rows: DataFrame, schema) -> DataFrame:
 
 def master_schema(service: str, profile: str = "float") -> T.StructType:
     """Columns of a master table: ``unique_row_id``, ``filename``, the service's columns
-    and, for the decimal profile, the ``pickup_date`` partition column."""
+    and the ``pickup_date`` partition column."""
     key = T.StringType() if profile == "float" else T.BinaryType()
-    fields = [T.StructField("unique_row_id", key), T.StructField("filename", T.StringType()),
-              *trip_schema(service, profile).fields]
-    if profile == "decimal":
-        fields.append(T.StructField(PARTITION_COLUMN, T.DateType()))
-    return T.StructType(fields)
+    return T.StructType([T.StructField("unique_row_id", key), T.StructField("filename", T.StringType()),
+                         *trip_schema(service, profile).fields, T.StructField(PARTITION_COLUMN, T.DateType())])
 
 
 def read_master(spark: SparkSession, path: str, service: str, profile: str = "float") -> DataFrame:
