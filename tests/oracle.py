@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB over the same Parquet tables and compares results."""
+"""Runs expected SQL in DuckDB over the same Parquet tables and compares results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every batch plan equals its reference SQL, on the small tables and on the odd ones."""
+"""Every batch plan equals its expected SQL, on the small tables and on the odd ones."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ import pytest
 
 from tests.oracle import assert_same, duck
 from tripflow.plans import jobs
-from tripflow.plans import reference_sql as R
+from tripflow.plans import expected_sql as R
 from tripflow.streaming import jobs as message_jobs
-from tripflow.streaming import reference_sql as M
+from tripflow.streaming import expected_sql as M
 
 PLANS = [(n[:-4].lower(), getattr(R, n), jobs) for n in dir(R) if n.endswith("_SQL")]
 MESSAGES = [(n[:-4].lower(), getattr(M, n), message_jobs) for n in dir(M)

@@ -43,7 +43,7 @@ def prune_to_source(source: DataFrame, target: DataFrame, partition_by: Sequence
     """The target restricted to the partition values present in the source.
 
     The distinct values (pickup dates of one load: a few dozen) are listed on
-    the driver only when there are at most ``limit`` of them; the filter then
+    the Spark driver only when there are at most ``limit`` of them; the filter then
     prunes target partitions at planning time, so a monthly load reads the
     master's matching dates instead of its whole history. Beyond the limit
     the target is left whole.

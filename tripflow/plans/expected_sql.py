@@ -1,4 +1,4 @@
-"""Reference SQL for the batch plans, written for DuckDB over the landed tables.
+"""Expected results in SQL for the batch plans, written for DuckDB over the landed tables.
 
 Each constant states in plain SQL what one plan returns, over views named like
 the tables (``green_trips``, ``yellow_trips``, ``fhv_trips``, ``zone_lookup``,

@@ -47,7 +47,7 @@ def stage_trips(raw: DataFrame, service: str) -> DataFrame:
     """Staged yellow or green trips (21 columns).
 
     Drops null vendors, keeps one row per (VendorID, pickup time) and casts to
-    the staged contract: ids and codes as bigint (null unless the text is an
+    the staged columns: ids and codes as bigint (null unless the text is an
     integer), money and distance as decimal(38,9), a payment code that
     defaults to 0 and its description. ``tripid`` hashes vendor and pickup.
     Yellow trips get trip type 1 and an e-hail fee of 0.

@@ -1,4 +1,4 @@
-"""Reference SQL for the message and session plans, written for DuckDB.
+"""Expected results in SQL for the message and session plans, written for DuckDB.
 
 Views are named like the tables (``trip_messages``, ``green_trips``). The
 tests run these in DuckDB and compare with the Spark plans.
