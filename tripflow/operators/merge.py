@@ -96,8 +96,12 @@ def merge_insert_only(spark: SparkSession, source: DataFrame, target_path: str,
     fresh = checkpointed(new_rows(source, target, key, partition_by))
     n = fresh.count()
     if n:
-        writer = fresh.write.mode("append")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target_path)
+            keys = [key] if isinstance(key, str) else list(key)
+            # Range-partitioned on (partition columns, key): each partition value lands
+            # in few tasks (few files), while a hot value is still split by key ranges.
+            laid = fresh.repartitionByRange(*partition_by, *keys)
+            laid.write.mode("append").partitionBy(*partition_by).parquet(target_path)
+        else:
+            fresh.write.mode("append").parquet(target_path)
     return n

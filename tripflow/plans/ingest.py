@@ -7,8 +7,8 @@ Two profiles, as the two master layouts require:
 * ``decimal``: integers as bigint, money as decimal(38,9), a five-field
   binary MD5 ``unique_row_id``, surplus trailing fields ignored.
 
-Both masters are partitioned by pickup date, so a load compares its rows
-only with the master dates it touches.
+The decimal master is partitioned by pickup date, the float master by pickup
+month, so a load compares its rows only with the master partitions it touches.
 
 A load is one plan: scan, bind, fingerprint, anti join against the master's
 keys, append. Malformed lines fail inside that plan (``raise_error`` in a
@@ -31,7 +31,19 @@ from tripflow.schemas import COLUMNS, DROPOFF, PICKUP, trip_schema
 from tripflow.session import checkpointed, configure
 from tripflow.sources.landed import bind_fields, has_files, header_of, read_numbered_lines, service_of
 
-PARTITION_COLUMN = "pickup_date"
+# Masters are partitioned by pickup time: the decimal master by date, the float
+# master by month (fewer, larger partitions; a monthly load still touches few).
+PARTITIONING = {"decimal": ("pickup_date", "date"), "float": ("pickup_month", "month")}
+
+
+def partition_column(profile: str) -> str:
+    return PARTITIONING[profile][0]
+
+
+def _partition_value(pickup: str, profile: str):
+    if PARTITIONING[profile][1] == "date":
+        return F.to_date(F.col(pickup))
+    return F.date_format(F.col(pickup), "yyyy-MM")
 
 
 class MalformedLine(RuntimeError):
@@ -93,7 +105,7 @@ def read_csv_tolerant(spark: SparkSession, paths, service: str) -> DataFrame:
 
 def with_master_key(rows: DataFrame, service: str, profile: str) -> DataFrame:
     """``unique_row_id`` and ``filename`` first, then the service's columns, then the
-    ``pickup_date`` the master is partitioned by (equal fingerprints share it)."""
+    pickup date or month the master is partitioned by (equal fingerprints share it)."""
     p, d = PICKUP[service], DROPOFF[service]
     if profile == "float":
         key = fingerprint_hex("VendorID", p, d, "PULocationID", "DOLocationID", "fare_amount",
@@ -101,7 +113,7 @@ def with_master_key(rows: DataFrame, service: str, profile: str) -> DataFrame:
     else:
         key = fingerprint_binary("VendorID", p, d, "PULocationID", "DOLocationID")
     return rows.select(key.alias("unique_row_id"), F.col("file_name").alias("filename"),
-                       *COLUMNS[service], F.to_date(F.col(p)).alias(PARTITION_COLUMN))
+                       *COLUMNS[service], _partition_value(p, profile).alias(partition_column(profile)))
 
 
 def _month_paths(root: str, service: str, month: str) -> str:
@@ -116,7 +128,7 @@ def load_month(spark: SparkSession, root: str, service: str, month: str, master_
     master lacks (repeats inside the month all go in); a malformed line fails
     the month and leaves the master unchanged. Returns the rows appended.
     """
-    parts = [PARTITION_COLUMN]
+    parts = [partition_column(profile)]
     if not has_files(spark, _month_paths(root, service, month)):
         ensure_table(_empty_master(spark, service, profile), master_path, parts)
         return 0
@@ -144,7 +156,7 @@ def _earliest_month_rows(keyed: DataFrame) -> DataFrame:
 
 
 def _append(spark: SparkSession, rows: DataFrame, master_path: str, profile: str) -> int:
-    return merge_insert_only(spark, rows, master_path, "unique_row_id", [PARTITION_COLUMN])
+    return merge_insert_only(spark, rows, master_path, "unique_row_id", [partition_column(profile)])
 
 
 def backfill(spark: SparkSession, root: str, service: str, first: str, last: str,
@@ -159,7 +171,7 @@ def backfill(spark: SparkSession, root: str, service: str, first: str, last: str
     """
     pattern = f"{root.rstrip('/')}/{service}_tripdata_*"
     if not has_files(spark, pattern):
-        ensure_table(_empty_master(spark, service, profile), master_path, [PARTITION_COLUMN])
+        ensure_table(_empty_master(spark, service, profile), master_path, [partition_column(profile)])
         return 0
     lines = read_landed(spark, pattern)
     lines = lines.withColumn("__month", file_month(F.col("file_name")))
@@ -195,7 +207,7 @@ def quarantine_load(spark: SparkSession, root: str, masters: Mapping[str, str],
     present = [s for s in masters if has_files(spark, f"{root}/{s}_tripdata_*")]
     for service, master_path in masters.items():
         if service not in present:
-            ensure_table(_empty_master(spark, service, "float"), master_path, [PARTITION_COLUMN])
+            ensure_table(_empty_master(spark, service, "float"), master_path, [partition_column("float")])
             continue
         lines = read_landed(spark, f"{root}/{service}_tripdata_*").withColumn(
             "__month", file_month(F.col("file_name")))
@@ -239,10 +251,12 @@ def load_or_nothing(rows: DataFrame, schema) -> DataFrame:
 
 def master_schema(service: str, profile: str = "float") -> T.StructType:
     """Columns of a master table: ``unique_row_id``, ``filename``, the service's columns
-    and the ``pickup_date`` partition column."""
+    and the partition column (``pickup_date`` or ``pickup_month``)."""
     key = T.StringType() if profile == "float" else T.BinaryType()
     return T.StructType([T.StructField("unique_row_id", key), T.StructField("filename", T.StringType()),
-                         *trip_schema(service, profile).fields, T.StructField(PARTITION_COLUMN, T.DateType())])
+                         *trip_schema(service, profile).fields,
+                         T.StructField(partition_column(profile),
+                                       T.DateType() if profile == "decimal" else T.StringType())])
 
 
 def read_master(spark: SparkSession, path: str, service: str, profile: str = "float") -> DataFrame:
