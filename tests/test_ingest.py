@@ -174,3 +174,18 @@ def test_loads_without_files_create_an_empty_master(spark, landing):
     assert ingest.load_month(spark, landing, "yellow", "2019-05", master, "decimal") == 0
     assert ingest.backfill(spark, landing, "yellow", "2019-01", "2019-12", master, "decimal") == 0
     assert ingest.read_master(spark, master, "yellow", "decimal").count() == 0
+
+
+def test_registered_master_has_described_columns_and_sees_new_loads(spark, landing):
+    write(landing, "yellow_tripdata_2019-01_000.csv", [line(), line(fare="9")])
+    write(landing, "yellow_tripdata_2019-02_000.csv", [line(pickup="2019-02-01 08:00:00")])
+    master = tempfile.mkdtemp(prefix="m-") + "/m"
+    ingest.load_month(spark, landing, "yellow", "2019-01", master)
+    spark.sql("CREATE DATABASE IF NOT EXISTS masters_test")
+    table = ingest.register_master(spark, "masters_test.yellow_tripdata", master, "yellow")
+    assert table.count() == 2
+    described = {r.col_name: r.comment for r in spark.sql("DESCRIBE TABLE masters_test.yellow_tripdata").collect()}
+    assert described["unique_row_id"].startswith("fingerprint of the trip")
+    ingest.load_month(spark, landing, "yellow", "2019-02", master)
+    again = ingest.register_master(spark, "masters_test.yellow_tripdata", master, "yellow")
+    assert again.count() == 3

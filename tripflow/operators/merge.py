@@ -67,7 +67,7 @@ def prune_to_source(source: DataFrame, target: DataFrame, partition_by: Sequence
     return target.where(cond)
 
 
-def ensure_table(source: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def ensure_path_table(source: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Creates an empty Parquet table with ``source``'s columns at ``path`` if absent."""
     if table_exists(source.sparkSession, path):
         return
@@ -88,7 +88,7 @@ def merge_insert_only(spark: SparkSession, source: DataFrame, target_path: str,
     checkpointed before the append, so the write never reads its own output,
     and a source that fails while being evaluated appends nothing.
     """
-    ensure_table(source, target_path, partition_by)
+    ensure_path_table(source, target_path, partition_by)
     target = spark.read.schema(source.schema).parquet(target_path)
     if partition_by:
         source = checkpointed(source)

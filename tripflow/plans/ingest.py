@@ -26,10 +26,11 @@ from pyspark.sql import types as T
 
 from tripflow.functions import fingerprint_binary, fingerprint_hex
 from tripflow.operators.lookup import maybe_broadcast
-from tripflow.operators.merge import ensure_table, merge_insert_only
+from tripflow.operators.merge import ensure_path_table, merge_insert_only
 from tripflow.schemas import COLUMNS, DROPOFF, PICKUP, trip_schema
 from tripflow.session import checkpointed, configure
 from tripflow.sources.landed import bind_fields, has_files, header_of, read_numbered_lines, service_of
+from tripflow.sources.tables import ensure_table, with_comments
 
 # Masters are partitioned by pickup time: the decimal master by date, the float
 # master by month (fewer, larger partitions; a monthly load still touches few).
@@ -130,7 +131,7 @@ def load_month(spark: SparkSession, root: str, service: str, month: str, master_
     """
     parts = [partition_column(profile)]
     if not has_files(spark, _month_paths(root, service, month)):
-        ensure_table(_empty_master(spark, service, profile), master_path, parts)
+        ensure_path_table(_empty_master(spark, service, profile), master_path, parts)
         return 0
     lines = read_landed(spark, _month_paths(root, service, month))
     rows = strict_rows(lines, service, profile, allow_extra=(profile == "decimal"))
@@ -171,7 +172,7 @@ def backfill(spark: SparkSession, root: str, service: str, first: str, last: str
     """
     pattern = f"{root.rstrip('/')}/{service}_tripdata_*"
     if not has_files(spark, pattern):
-        ensure_table(_empty_master(spark, service, profile), master_path, [partition_column(profile)])
+        ensure_path_table(_empty_master(spark, service, profile), master_path, [partition_column(profile)])
         return 0
     lines = read_landed(spark, pattern)
     lines = lines.withColumn("__month", file_month(F.col("file_name")))
@@ -207,7 +208,7 @@ def quarantine_load(spark: SparkSession, root: str, masters: Mapping[str, str],
     present = [s for s in masters if has_files(spark, f"{root}/{s}_tripdata_*")]
     for service, master_path in masters.items():
         if service not in present:
-            ensure_table(_empty_master(spark, service, "float"), master_path, [partition_column("float")])
+            ensure_path_table(_empty_master(spark, service, "float"), master_path, [partition_column("float")])
             continue
         lines = read_landed(spark, f"{root}/{service}_tripdata_*").withColumn(
             "__month", file_month(F.col("file_name")))
@@ -263,3 +264,40 @@ def read_master(spark: SparkSession, path: str, service: str, profile: str = "fl
     """The master table at ``path`` with its declared columns (also when it is still empty)."""
     cols = ["unique_row_id", "filename", *COLUMNS[service]]
     return spark.read.schema(master_schema(service, profile)).parquet(path).select(*cols)
+
+
+# Descriptions of the master tables' columns.
+MASTER_COMMENTS = {
+    "unique_row_id": "fingerprint of the trip: MD5 of vendor, pickup and dropoff times and zones (and fare and distance in the float profile)",
+    "filename": "landed file the row was loaded from",
+    "VendorID": "code of the technology provider that recorded the trip",
+    "passenger_count": "number of passengers, as entered by the driver of the vehicle",
+    "trip_distance": "trip distance in miles reported by the taximeter",
+    "RatecodeID": "final rate code in effect at the end of the trip",
+    "store_and_fwd_flag": "Y when the record was held in the vehicle before it was sent, N otherwise",
+    "PULocationID": "zone where the meter was engaged",
+    "DOLocationID": "zone where the meter was disengaged",
+    "payment_type": "numeric code of how the passenger paid",
+    "fare_amount": "time-and-distance fare calculated by the meter",
+    "extra": "miscellaneous extras and surcharges",
+    "mta_tax": "tax triggered by the metered rate in use",
+    "tip_amount": "tip amount (card tips only)",
+    "tolls_amount": "total of tolls paid on the trip",
+    "ehail_fee": "e-hail fee",
+    "improvement_surcharge": "improvement surcharge assessed at the flag drop",
+    "total_amount": "total amount charged to passengers, cash tips excluded",
+    "trip_type": "1 for a street hail, 2 for a dispatch",
+    "congestion_surcharge": "congestion surcharge",
+}
+
+
+def register_master(spark: SparkSession, name: str, path: str, service: str, profile: str = "float") -> DataFrame:
+    """Registers a master table in the catalog (typed, described, partitioned) if absent;
+    loads keep appending to ``path`` and the registration picks up new partitions."""
+    schema = with_comments(master_schema(service, profile), {
+        **MASTER_COMMENTS,
+        "tpep_pickup_datetime": "time the meter was engaged", "lpep_pickup_datetime": "time the meter was engaged",
+        "tpep_dropoff_datetime": "time the meter was disengaged",
+        "lpep_dropoff_datetime": "time the meter was disengaged"})
+    return ensure_table(spark, name, schema, path, [partition_column(profile)],
+                        f"{service} trips loaded from landed monthly files")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.session import configure
 
@@ -83,3 +84,32 @@ def table_from_query(spark: SparkSession, query: str, name: str) -> DataFrame:
     """Creates or replaces the managed table ``name`` from the result of SQL ``query``."""
     configure(spark)
     return save_table(spark.sql(query), name)
+
+
+def with_comments(schema: T.StructType, comments: dict[str, str]) -> T.StructType:
+    """``schema`` with a description attached to the named columns."""
+    return T.StructType([
+        T.StructField(f.name, f.dataType, f.nullable,
+                      {**(f.metadata or {}), "comment": comments[f.name]} if f.name in comments else f.metadata)
+        for f in schema.fields])
+
+
+def ensure_table(spark: SparkSession, name: str, schema: T.StructType, path: str,
+                 partition_by: Sequence[str] = (), description: str | None = None) -> DataFrame:
+    """Registers the Parquet table ``name`` at ``path`` with its typed, described columns
+    if the catalog does not have it; an existing table is left alone.
+
+    Column descriptions travel as field comments (``DESCRIBE TABLE`` shows them).
+    """
+    configure(spark)
+    if not spark.catalog.tableExists(name):
+        cols = ", ".join(
+            f"`{f.name}` {f.dataType.simpleString()}"
+            + (f" COMMENT '{f.metadata['comment']}'" if f.metadata and "comment" in f.metadata else "")
+            for f in schema.fields)
+        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        comment = f" COMMENT '{description}'" if description else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parts} LOCATION '{path}'{comment}")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+    return spark.table(name)
