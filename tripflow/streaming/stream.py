@@ -39,14 +39,17 @@ class Topic:
     path: str | None = None
     kafka: dict | None = None
     files_per_batch: int = 1
+    offsets_per_batch: int | None = None
 
 
 def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     """The topic as a stream of (msg_offset, sent_at, payload), from the earliest offset."""
     configure(spark)
     if topic.kafka:
-        raw = (spark.readStream.format("kafka").options(**topic.kafka)
-               .option("startingOffsets", "earliest").load())
+        reader = spark.readStream.format("kafka").options(**topic.kafka).option("startingOffsets", "earliest")
+        if topic.offsets_per_batch:
+            reader = reader.option("maxOffsetsPerTrigger", topic.offsets_per_batch)
+        raw = reader.load()
         return raw.select(F.col("offset").alias("msg_offset"), F.col("timestamp").alias("sent_at"),
                           F.col("value").cast("string").alias("payload"))
     return (spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", topic.files_per_batch)
@@ -69,9 +72,24 @@ def session_counts(trips: DataFrame, gap: str = "5 minutes", delay: str = "5 sec
                     F.col("w.end").alias("window_end")))
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keeps streaming state in RocksDB (off the JVM heap) unless a provider is configured.
+
+    A checkpoint remembers its provider, so this must hold from a query's
+    first run on.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) in (None, "", "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def start_session_stream(spark: SparkSession, topic: Topic, sink_path: str, quarantine_path: str,
                          checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
     """Starts the session query and the quarantine query; returns both handles."""
+    use_rocksdb_state(spark)
     decoded = decode_messages(read_topic(spark, topic))
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     sessions = (session_counts(decoded.where(F.col("reason").isNull()))
