@@ -35,12 +35,12 @@ def test_profiling_scans_only_the_columns_used(spark, tiny):
 
 def test_date_filter_prunes_partitions(spark, tiny):
     path = tempfile.mkdtemp(prefix="clustered-") + "/t"
-    write_partitioned(jobs._t(spark, tiny, "yellow_trips_2024"), path, "tpep_dropoff_datetime", "dropoff_date",
+    write_partitioned(jobs.table(spark, tiny, "yellow_trips_2024"), path, "tpep_dropoff_datetime", "dropoff_date",
                       ["VendorID"])
     table = spark.read.parquet(path)
     pruned = profiling.vendors_in_range(table, date_col="dropoff_date")
     assert "PartitionFilters: [isnotnull(dropoff_date" in plan(pruned)
-    plain = profiling.vendors_in_range(jobs._t(spark, tiny, "yellow_trips_2024"))
+    plain = profiling.vendors_in_range(jobs.table(spark, tiny, "yellow_trips_2024"))
     assert sorted(map(tuple, pruned.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
 
 
@@ -67,7 +67,7 @@ def test_merge_reads_only_the_master_dates_the_source_touches(spark, tiny):
 
     from tripflow.operators.merge import new_rows, prune_to_source
 
-    trips = jobs.with_fingerprint_binary(jobs._t(spark, tiny, "yellow_trips")).withColumn(
+    trips = jobs.with_fingerprint_binary(jobs.table(spark, tiny, "yellow_trips")).withColumn(
         "pickup_date", F.to_date("tpep_pickup_datetime"))
     path = tempfile.mkdtemp(prefix="master-") + "/m"
     trips.write.partitionBy("pickup_date").parquet(path)

@@ -31,7 +31,7 @@ def test_table_from_query_replaces_another_schema(spark):
 
 def test_each_partition_file_holds_one_date(spark, tiny):
     path = tempfile.mkdtemp(prefix="dated-") + "/g"
-    green = jobs._t(spark, tiny, "green_trips")
+    green = jobs.table(spark, tiny, "green_trips")
     write_partitioned(green, path, "lpep_pickup_datetime", "pickup_date")
     back = spark.read.parquet(path)
     assert back.count() == green.count()
@@ -46,7 +46,7 @@ def test_each_partition_file_holds_one_date(spark, tiny):
 
 
 def test_publish_reports_every_object(spark, tiny):
-    raw = {n: jobs._t(spark, tiny, n) for n in ("green_trips", "yellow_trips", "fhv_trips", "zone_lookup")}
+    raw = {n: jobs.table(spark, tiny, n) for n in ("green_trips", "yellow_trips", "fhv_trips", "zone_lookup")}
     first = {r.object_name: (r.kind, r.namespace, r.row_count)
              for r in publish_models(spark, raw, "pub_core", "pub_staging").collect()}
     again = {r.object_name: (r.kind, r.namespace, r.row_count)

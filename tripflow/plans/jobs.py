@@ -21,24 +21,25 @@ from tripflow.session import fresh_path
 from tripflow.sources.tables import read_table, reload_table, table_from_query, write_partitioned
 
 
-def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
+def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The landed table ``name`` under ``root``."""
     return read_table(spark, root, name)
 
 
 def stage_green_job(spark: SparkSession, root: str) -> DataFrame:
-    return models.stage_green(_t(spark, root, "green_trips"))
+    return models.stage_green(table(spark, root, "green_trips"))
 
 
 def stage_yellow_job(spark: SparkSession, root: str) -> DataFrame:
-    return models.stage_yellow(_t(spark, root, "yellow_trips"))
+    return models.stage_yellow(table(spark, root, "yellow_trips"))
 
 
 def stage_fhv_job(spark: SparkSession, root: str) -> DataFrame:
-    return models.stage_fhv(_t(spark, root, "fhv_trips"))
+    return models.stage_fhv(table(spark, root, "fhv_trips"))
 
 
 def zone_dimension_job(spark: SparkSession, root: str) -> DataFrame:
-    return models.zone_dimension(_t(spark, root, "zone_lookup"))
+    return models.zone_dimension(table(spark, root, "zone_lookup"))
 
 
 def trip_fact_job(spark: SparkSession, root: str) -> DataFrame:
@@ -75,27 +76,27 @@ def quarterly_yoy_growth_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_by_key_job(spark: SparkSession, root: str) -> DataFrame:
-    return dedup_by_key(_t(spark, root, "fhv_trips"), ["dispatching_base_num", "pickup_datetime"])
+    return dedup_by_key(table(spark, root, "fhv_trips"), ["dispatching_base_num", "pickup_datetime"])
 
 
 def row_count_job(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.row_count(_t(spark, root, "fhv_trips"))
+    return profiling.row_count(table(spark, root, "fhv_trips"))
 
 
 def zero_fare_count_job(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.zero_fare_count(_t(spark, root, "yellow_trips_2024"))
+    return profiling.zero_fare_count(table(spark, root, "yellow_trips_2024"))
 
 
 def distinct_pickup_count_job(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.distinct_pickup_count(_t(spark, root, "yellow_trips_2024"))
+    return profiling.distinct_pickup_count(table(spark, root, "yellow_trips_2024"))
 
 
 def vendors_in_range_job(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.vendors_in_range(_t(spark, root, "yellow_trips_2024"), "2024-03-01", "2024-03-15")
+    return profiling.vendors_in_range(table(spark, root, "yellow_trips_2024"), "2024-03-01", "2024-03-15")
 
 
 def loaded_row_count_job(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.loaded_row_count(_t(spark, root, "yellow_trips"), "yellow_tripdata_2020%")
+    return profiling.loaded_row_count(table(spark, root, "yellow_trips"), "yellow_tripdata_2020%")
 
 
 def with_fingerprint_hex(yellow: DataFrame) -> DataFrame:
@@ -110,11 +111,11 @@ def with_fingerprint_binary(yellow: DataFrame) -> DataFrame:
 
 
 def fingerprint_hex_job(spark: SparkSession, root: str) -> DataFrame:
-    return with_fingerprint_hex(_t(spark, root, "yellow_trips"))
+    return with_fingerprint_hex(table(spark, root, "yellow_trips"))
 
 
 def fingerprint_binary_job(spark: SparkSession, root: str) -> DataFrame:
-    return with_fingerprint_binary(_t(spark, root, "yellow_trips"))
+    return with_fingerprint_binary(table(spark, root, "yellow_trips"))
 
 
 def check_unique_job(spark: SparkSession, root: str) -> DataFrame:
@@ -122,16 +123,16 @@ def check_unique_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_not_null_job(spark: SparkSession, root: str) -> DataFrame:
-    return checks.check_not_null(_t(spark, root, "fhv_trips"), "dispatching_base_num")
+    return checks.check_not_null(table(spark, root, "fhv_trips"), "dispatching_base_num")
 
 
 def check_relationship_job(spark: SparkSession, root: str) -> DataFrame:
-    return checks.check_relationship(_t(spark, root, "yellow_trips"), "DOLocationID",
-                                     _t(spark, root, "zone_lookup"), "locationid")
+    return checks.check_relationship(table(spark, root, "yellow_trips"), "DOLocationID",
+                                     table(spark, root, "zone_lookup"), "locationid")
 
 
 def check_accepted_values_job(spark: SparkSession, root: str) -> DataFrame:
-    return checks.check_accepted_values(_t(spark, root, "yellow_trips"), "payment_type", range(1, 7))
+    return checks.check_accepted_values(table(spark, root, "yellow_trips"), "payment_type", range(1, 7))
 
 
 # The thirteen declared checks of the published models.
@@ -175,7 +176,7 @@ WORK_NAMESPACE = "tripflow_work"
 def staging_reload_job(spark: SparkSession, root: str) -> DataFrame:
     """Reloads a staging table with the earliest landed yellow file, then with the
     latest one; the table holds exactly the latest file's rows afterwards."""
-    yellow = _t(spark, root, "yellow_trips")
+    yellow = table(spark, root, "yellow_trips")
     name = f"{ensure_namespace(spark, WORK_NAMESPACE)}.yellow_tripdata_staging"
     bounds = yellow.agg(F.min("filename").alias("lo"), F.max("filename").alias("hi")).first()
     for file_name in (bounds.lo, bounds.hi):
@@ -184,24 +185,24 @@ def staging_reload_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_from_query_job(spark: SparkSession, root: str) -> DataFrame:
-    _t(spark, root, "yellow_trips_2024").createOrReplaceTempView("yellow_trips_2024")
+    table(spark, root, "yellow_trips_2024").createOrReplaceTempView("yellow_trips_2024")
     name = f"{ensure_namespace(spark, WORK_NAMESPACE)}.yellow_tripdata_2024_copy"
     return table_from_query(spark, "SELECT * FROM yellow_trips_2024", name)
 
 
 def date_partitioned_write_job(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_path(spark, "green-by-pickup-date")
-    write_partitioned(_t(spark, root, "green_trips"), path, "lpep_pickup_datetime", "pickup_date")
+    write_partitioned(table(spark, root, "green_trips"), path, "lpep_pickup_datetime", "pickup_date")
     return spark.read.parquet(path)
 
 
 def clustered_write_job(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_path(spark, "yellow-2024-by-dropoff-date")
-    write_partitioned(_t(spark, root, "yellow_trips_2024"), path, "tpep_dropoff_datetime", "dropoff_date",
+    write_partitioned(table(spark, root, "yellow_trips_2024"), path, "tpep_dropoff_datetime", "dropoff_date",
                       cluster_by=["VendorID"])
     return spark.read.parquet(path)
 
 
 def publish_models_job(spark: SparkSession, root: str) -> DataFrame:
-    raw = {name: _t(spark, root, name) for name in ("green_trips", "yellow_trips", "fhv_trips", "zone_lookup")}
+    raw = {name: table(spark, root, name) for name in ("green_trips", "yellow_trips", "fhv_trips", "zone_lookup")}
     return publish_models(spark, raw, target="trips_core", staging="trips_staging")
