@@ -122,9 +122,8 @@ def test_monthly_load_rerun_and_failure(spark, landing):
     master = tempfile.mkdtemp(prefix="master-") + "/m"
     assert ingest.load_month(spark, landing, "yellow", "2019-01", master) == 3
     assert ingest.load_month(spark, landing, "yellow", "2019-01", master) == 0
-    with pytest.raises(Exception) as err:
+    with pytest.raises(ingest.MalformedLine, match="missing_fields"):
         ingest.load_month(spark, landing, "yellow", "2019-02", master)
-    assert ingest.is_malformed(err.value)
     got = spark.read.parquet(master)
     assert got.count() == 3 and got.columns[:2] == ["unique_row_id", "filename"]
 

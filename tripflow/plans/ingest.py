@@ -136,7 +136,18 @@ def load_month(spark: SparkSession, root: str, service: str, month: str, master_
     lines = read_landed(spark, _month_paths(root, service, month))
     rows = strict_rows(lines, service, profile, allow_extra=(profile == "decimal"))
     keyed = with_master_key(rows, service, profile)
-    return merge_insert_only(spark, keyed, master_path, "unique_row_id", parts)
+    try:
+        return merge_insert_only(spark, keyed, master_path, "unique_row_id", parts)
+    except Exception as exc:
+        if is_malformed(exc) and not isinstance(exc, MalformedLine):
+            raise MalformedLine(f"{service} {month}: {_first_line(exc)}") from exc
+        raise
+
+
+def _first_line(exc: BaseException) -> str:
+    text = str(exc)
+    start = text.find("malformed landed line")
+    return text[start:].splitlines()[0] if start >= 0 else text.splitlines()[0]
 
 
 def _empty_master(spark: SparkSession, service: str, profile: str) -> DataFrame:
