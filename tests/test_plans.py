@@ -75,3 +75,14 @@ def test_merge_reads_only_the_master_dates_the_source_touches(spark, tiny):
     target = prune_to_source(source, spark.read.parquet(path), ["pickup_date"])
     p = plan(new_rows(source, target, "unique_row_id", ["pickup_date"]))
     assert "PartitionFilters: [pickup_date" in p and "INSET" in p
+
+
+def test_profile_copies_agree_across_layouts(spark, tiny):
+    path = tempfile.mkdtemp(prefix="copy-") + "/t"
+    source = jobs.table(spark, tiny, "yellow_trips_2024")
+    write_partitioned(source, path, "tpep_dropoff_datetime", "dropoff_date", ["VendorID"])
+    rows = profiling.profile_copies({"plain": (source, None),
+                                     "optimized": (spark.read.parquet(path), "dropoff_date")}).collect()
+    assert len(rows) == 2
+    assert rows[0][1:] == rows[1][1:]
+    assert rows[0].total_records == source.count()

@@ -57,3 +57,29 @@ def loaded_row_count(df: DataFrame, pattern: str, exact: bool = False) -> DataFr
     ``exact``), counted by file name rather than by trip date."""
     cond = F.col("filename") == pattern if exact else F.col("filename").like(pattern)
     return df.where(cond).agg(F.count(F.lit(1)).alias("total_rows"))
+
+
+def profile_copies(copies: dict[str, tuple[DataFrame, str | None]], lo="2024-03-01", hi="2024-03-15") -> DataFrame:
+    """The profiling answers for several copies of one trip table, one row per copy.
+
+    ``copies`` maps a copy's name to its DataFrame and, for a copy partitioned
+    by dropoff date, that date column (so the range lookup prunes partitions).
+    Columns: copy_name, total_records, zero_fare_trips, distinct_pulocations and
+    vendors_in_range (the sorted distinct vendors, null included). Copies of
+    the same rows must give equal answers whatever their layout.
+    """
+    out = None
+    for name, (df, date_col) in copies.items():
+        counts = df.agg(
+            F.count(F.lit(1)).alias("total_records"),
+            F.count(F.when(F.col("fare_amount") == 0, 1)).alias("zero_fare_trips"),
+            F.count_distinct("PULocationID").alias("distinct_pulocations"),
+        ).withColumn("copy_name", F.lit(name))
+        vendors = (vendors_in_range(df, lo, hi, date_col=date_col)
+                   .agg(F.sort_array(F.collect_list(F.struct("VendorID"))).alias("__v"))
+                   .select(F.lit(name).alias("copy_name"),
+                           F.transform("__v", lambda s: s["VendorID"]).alias("vendors_in_range")))
+        row = counts.join(vendors, "copy_name").select(
+            "copy_name", "total_records", "zero_fare_trips", "distinct_pulocations", "vendors_in_range")
+        out = row if out is None else out.unionByName(row)
+    return out
