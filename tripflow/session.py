@@ -28,12 +28,15 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-written tables.
 
     On a cluster this is ``spark.checkpoint.dir``, which every executor can
-    reach. Only when nothing is configured (a local run or a test) a fresh
-    local folder is made and registered as the checkpoint folder.
+    reach, and it must be set. Only a local-mode session without one (a local
+    run or a test) gets a fresh temporary folder, registered as its
+    checkpoint folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         current = tempfile.mkdtemp(prefix="tripflow-")
         sc.setCheckpointDir(current)
     return current.rstrip("/")
