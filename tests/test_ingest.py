@@ -188,3 +188,12 @@ def test_registered_master_has_described_columns_and_sees_new_loads(spark, landi
     ingest.load_month(spark, landing, "yellow", "2019-02", master)
     again = ingest.register_master(spark, "masters_test.yellow_tripdata", master, "yellow")
     assert again.count() == 3
+
+
+def test_unchunked_month_files_load(spark, landing):
+    write(landing, "yellow_tripdata_2021-03.csv", [line(), line(fare="8")], compress=True)
+    write(landing, "yellow_tripdata_2021-031_000.csv", [line(fare="99")])
+    master = tempfile.mkdtemp(prefix="m-") + "/m"
+    assert ingest.load_month(spark, landing, "yellow", "2021-03", master) == 2
+    got = ingest.read_master(spark, master, "yellow").collect()
+    assert {r.filename for r in got} == {"yellow_tripdata_2021-03.csv"}

@@ -118,7 +118,8 @@ def with_master_key(rows: DataFrame, service: str, profile: str) -> DataFrame:
 
 
 def _month_paths(root: str, service: str, month: str) -> str:
-    return f"{root.rstrip('/')}/{service}_tripdata_{month}_*"
+    """Files of one service-month, chunked (``_000.csv``) or not (``.csv``), gzip or plain."""
+    return f"{root.rstrip('/')}/{service}_tripdata_{month}" + "{_*,.csv*}"
 
 
 def load_month(spark: SparkSession, root: str, service: str, month: str, master_path: str,
