@@ -124,3 +124,23 @@ def test_publish_appends_messages_with_increasing_offsets(spark):
     publish_messages(msgs, topic)
     got = spark.read.parquet(topic.path).collect()
     assert len(got) == 10 and len({r.msg_offset for r in got}) == 10
+
+
+def test_state_store_choice_is_left_to_an_explicit_setting(spark):
+    from tripflow.streaming.stream import ROCKSDB_PROVIDER, use_rocksdb_state
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    chosen = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.set(key, chosen)
+        use_rocksdb_state(spark)
+        assert spark.conf.get(key) == chosen
+        spark.conf.unset(key)
+        use_rocksdb_state(spark)
+        assert spark.conf.get(key) == ROCKSDB_PROVIDER
+    finally:
+        if before:
+            spark.conf.set(key, before)
+        else:
+            spark.conf.unset(key)

@@ -82,7 +82,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     first run on.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) in (None, "", "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"):
+    if not spark.conf.get(key, None):
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
