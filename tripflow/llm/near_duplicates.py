@@ -2,8 +2,9 @@
 
 Every document's distinct word shingles give ``HASHES`` minima. Bands of minima propose
 candidate pairs; the two lowest bits of each minimum, packed into a signature, estimate the
-candidates' similarity by counting bits, corrected for bits that agree by chance. Pairs
-that may reach the similarity are confirmed on the full shingle sets.
+candidates' similarity by counting bits, corrected for bits that agree by chance. A bitmap
+of each set bounds the overlap from above, which rules out most pairs just below the
+similarity. The rest are confirmed on the full shingle sets.
 
 Documents with equal sets are one node from the start. Within a band's bucket, all
 members are first compared with one of them only; after the components of those links
@@ -24,6 +25,7 @@ from tripflow.session import configure, fresh_path
 
 BANDS, ROWS = 40, 5
 HASHES = BANDS * ROWS
+MAP_BITS = 2048
 # At a similarity of 0.8, a link is missed by all bands once in 8 million; the estimate
 # lies more than 0.18 too low once in 20 million.
 SLACK = 0.18
@@ -75,6 +77,24 @@ def estimate(a: str, b: str) -> Column:
     return 1 - other / F.lit(HASHES * 0.75)
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """The set as MAP_BITS bits, each for a share of all hashes."""
+    bits = np.zeros(MAP_BITS, np.uint8)
+    bits[shingles >> np.uint64(64 - 11)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
+def possible(percent: int) -> Column:
+    """Whether the nodes ``a`` and ``b`` (structs of n, sig, map and spare) may be linked.
+
+    Two sets share at most the bits that both maps have, and the smaller number of
+    elements beyond the first in each bit. This bound loses no link.
+    """
+    common = sum((F.bit_count(F.col("a.map")[k].bitwiseAND(F.col("b.map")[k])) for k in range(MAP_BITS // 64)), F.lit(0))
+    most = common + F.least("a.spare", "b.spare")
+    return (estimate("a.sig", "b.sig") >= percent / 100 - SLACK) & ((100 + percent) * most >= percent * (F.col("a.n") + F.col("b.n")))
+
+
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
     def run(batches):
         for batch in chunks(batches):
@@ -85,15 +105,15 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                     keys = np.arange(BANDS, dtype=np.uint64)
                     for part in low.reshape(BANDS, ROWS).T:
                         keys = mix(keys + part)
-                    rows.append((len(found), int(mix(found).sum().view(np.int64)), int(mix(found ^ np.uint64(0x5DEECE66D)).sum().view(np.int64)), signature(low), keys.view(np.int64)))
+                    rows.append((len(found), int(mix(found).sum().view(np.int64)), int(mix(found ^ np.uint64(0x5DEECE66D)).sum().view(np.int64)), signature(low), held := bitmap(found), len(found) - int(np.bitwise_count(held.view(np.uint64)).sum()), keys.view(np.int64)))
                 else:
-                    rows.append((0, 0, 0, None, None))
-            n, s1, s2, sig, keys = zip(*rows, strict=True)
+                    rows.append((0, 0, 0, None, None, 0, None))
+            n, s1, s2, sig, held, spare, keys = zip(*rows, strict=True)
             longs = pa.list_(pa.int64())
-            yield pa.record_batch([batch.column("id"), pa.array(n, pa.int64()), pa.array(s1, pa.int64()), pa.array(s2, pa.int64()), pa.array(sig, longs), pa.array(keys, longs)],
-                                  ["id", "n", "s1", "s2", "sig", "keys"])
+            yield pa.record_batch([batch.column("id"), pa.array(n, pa.int64()), pa.array(s1, pa.int64()), pa.array(s2, pa.int64()), pa.array(sig, longs), pa.array(held, longs), pa.array(spare, pa.int64()), pa.array(keys, longs)],
+                                  ["id", "n", "s1", "s2", "sig", "map", "spare", "keys"])
 
-    return docs.select("id", "text").mapInArrow(run, "id long, n long, s1 long, s2 long, sig array<long>, keys array<long>")
+    return docs.select("id", "text").mapInArrow(run, "id long, n long, s1 long, s2 long, sig array<long>, map array<long>, spare long, keys array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -122,23 +142,24 @@ def link(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
 
     sketches = stored(_sketches(docs, width), "sketches")
     # One node for all documents with the same set; its id is their smallest.
-    nodes = sketches.where("n > 0").groupBy("s1", "s2").agg(F.min(F.struct("id", "sig", "keys")).alias("x")).select("s1", "s2", F.col("x.id").alias("node"), "x.sig", "x.keys")
+    nodes = sketches.where("n > 0").groupBy("s1", "s2").agg(F.min(F.struct("id", F.struct("n", "sig", "map", "spare").alias("sketch"), "keys")).alias("x"))
+    nodes = nodes.select("s1", "s2", F.col("x.id").alias("node"), "x.sketch", "x.keys")
     nodes = stored(nodes, "nodes")
     members = nodes.select("node", F.explode("keys").alias("key"))
     buckets = members.groupBy("key").agg(F.min("node").alias("head"), F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(buckets, "key"), "members")
-    signatures = nodes.select("node", "sig")
+    sketch = nodes.select("node", "sketch")
 
     def alike(pairs: DataFrame) -> DataFrame:
         for side in "ab":
-            pairs = pairs.join(signatures.select(F.col("node").alias(side), F.col("sig").alias(f"sig_{side}")), side)
-        return pairs.where(estimate("sig_a", "sig_b") >= percent / 100 - SLACK).select("a", "b")
+            pairs = pairs.join(sketch.select(F.col("node").alias(f"node_{side}"), F.col("sketch").alias(side)), f"node_{side}")
+        return pairs.where(possible(percent)).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
     def hashes(batches):
         for batch in chunks(batches):
             yield pa.record_batch([batch.column("id"), pa.array([x.view(np.int64) for x in shingle_sets(batch.column("text"), width)], pa.list_(pa.int64()))], ["node", "hashes"])
 
-    first = stored(alike(members.where("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()), "pairs")
+    first = stored(alike(members.where("node != head").select(F.col("head").alias("node_a"), F.col("node").alias("node_b")).distinct()), "pairs")
     wanted = first.select(F.explode(F.array("a", "b")).alias("id")).union(members.where("size > 2").select("node")).distinct()
     sets = stored(docs.join(wanted, "id", "left_semi").select("id", "text").mapInArrow(hashes, "node long, hashes array<long>"), "sets")
     edges = stored(_confirmed(first, sets, percent), "links")
@@ -148,10 +169,11 @@ def link(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     placed = (members.where("size > 2").select("key", "node").join(found, "node", "left")
               .select("key", "node", F.coalesce("component", "node").alias("component")))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    placed = stored(placed.join(mixed, "key").join(signatures, "node"), "mixed")
-    left, right = (placed.select("key", F.col("node").alias(s), F.col("component").alias(f"component_{s}"), F.col("sig").alias(f"sig_{s}")) for s in "ab")
-    across = left.join(right, (left.key == right.key) & (F.col("component_a") < F.col("component_b")) & (estimate("sig_a", "sig_b") >= percent / 100 - SLACK))
-    further = stored(_confirmed(across.select("a", "b").distinct().join(first, ["a", "b"], "left_anti"), sets, percent), "links")
+    placed = stored(placed.join(mixed, "key").join(sketch, "node"), "mixed")
+    left, right = (placed.select("key", F.col("node").alias(f"node_{s}"), F.col("component").alias(f"component_{s}"), F.col("sketch").alias(s)) for s in "ab")
+    across = left.join(right, (left.key == right.key) & (F.col("component_a") < F.col("component_b")) & possible(percent))
+    across = across.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    further = stored(_confirmed(across.join(first, ["a", "b"], "left_anti"), sets, percent), "links")
     if not further.isEmpty():
         found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(further))
 

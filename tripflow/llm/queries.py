@@ -4,10 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.llm import byte_bpe, decontaminate, language, near_duplicates, pii
+from tripflow.llm import (byte_bpe, decontaminate, language, near_duplicates, passage_dedup, pii, quality_model,
+                          quality_rules, suffix_dedup, toxicity)
 from tripflow.sources.tables import read_table
 
 
+def quality_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learnt from heuristic labellers."""
+    docs = read_table(spark, folder, "documents")
+    return quality_model.score(docs, quality_model.train(docs))
+
+
+def repeated_bytes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is 100-byte strings that the corpus has earlier."""
+    return suffix_dedup.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected severity of toxic language in every document, learnt from the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    return toxicity.grade(docs, toxicity.train(docs, read_table(spark, folder, "labels")))
+
+
+def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is 13-word windows that an earlier document has."""
+    return passage_dedup.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document, and whether it reads like those labelled as good."""
+    return quality_rules.judge(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where("quality = 1"))
+
+
 def languages_job(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learnt from three quarters of them."""
     return language.identified_with_held_out(read_table(spark, folder, "documents"))
