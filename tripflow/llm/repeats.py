@@ -78,18 +78,28 @@ def repeated(docs: DataFrame, kind: Sequence) -> DataFrame:
             document = np.searchsorted(first, start, "right") - 1
             ids, fp = (np.asarray(batch.column(c)) for c in ("id", "fp"))
             place = (start - first[document]) << VERSION_BITS | fp[document] & (1 << VERSION_BITS) - 1
-            yield pa.record_batch([_longs(group), _longs(content), pa.array(ids[document]), pa.array(place), pa.array(count, pa.int32())], ["group", "content", "id", "place", "n"])
-
-    rows = docs.mapInArrow(cut, "group long, content long, id long, place long, n int")
+            # Copies inside a chunk are settled here, so a very common passage sends one row a
+            # chunk to its group. Settled rows are spread over groups of their own.
+            owner = ids[document]
+            order = np.lexsort((place, owner, content))
+            new = np.append(True, content[order[1:]] != content[order[:-1]])[:len(order)]
+            model = np.empty(len(order), np.int64)
+            model[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+            settled = model != np.arange(len(model)) if kind.within_document else owner != owner[model]
+            group = np.where(settled, mix(content + place.astype(np.uint64) + owner.astype(np.uint64)), group)
+            yield pa.record_batch([_longs(group), _longs(content), pa.array(owner), pa.array(place), pa.array(count, pa.int32()), pa.array(settled)], ["group", "content", "id", "place", "n", "settled"])
+
+    rows = docs.mapInArrow(cut, "group long, content long, id long, place long, n int, settled boolean")
     group, equal = Window.partitionBy("group"), Window.partitionBy("group", "content")
     rows = (rows.withColumn("first", F.min(F.struct("id", "place")).over(equal))
-            .withColumn("size", F.count("*").over(group)).where("size > 1")
+            .withColumn("size", F.count("*").over(group)).where("size > 1 OR settled")
             .withColumn("mixed", F.min("content").over(group) != F.max("content").over(group)))
     rows.write.parquet(path := fresh_path(spark, "stretches"))
     rows = spark.read.parquet(path)
     later = F.col("id") > F.col("first.id")
     if kind.within_document:
         later = later | (F.col("place") > F.col("first.place"))
+    later = later | F.col("settled")
     whole = rows.where(later).select("id", "place", F.lit(0).alias("skip"), "n")
 
     # One copy of each different stretch in the mixed groups; others in its document share its fate.
