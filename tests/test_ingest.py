@@ -116,6 +116,35 @@ def test_insert_only_merge(spark):
     assert sorted(r.k for r in spark.read.parquet(target).collect()) == [0, 1, 2, 7, 7]
 
 
+def test_merge_keeps_a_table_without_success_marker(spark):
+    target = tempfile.mkdtemp(prefix="target-") + "/t"
+    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    spark.range(100).toDF("k").write.option(marker, "false").parquet(target)
+    assert not os.path.exists(f"{target}/_SUCCESS")
+    assert merge_insert_only(spark, spark.createDataFrame([(500,)], "k long"), target, "k") == 1
+    assert spark.read.parquet(target).count() == 101
+
+
+@pytest.mark.parametrize("header", [HEADER.lower(), ",".join(f'"{c}"' for c in YELLOW_COLUMNS), "anything"])
+def test_line_one_is_the_header_whatever_it_says(spark, landing, header):
+    with open(f"{landing}/yellow_tripdata_2019-01_000.csv", "w", newline="") as fh:
+        fh.write(f"{header}\r\n{line()}\r\n{line()}\n")
+    assert ingest.read_csv_strict(spark, f"{landing}/*", "yellow").count() == 2
+
+
+# A header again and an empty line inside a file, made up for the test.
+@pytest.mark.parametrize("odd", [HEADER, ""])
+def test_later_lines_are_data(spark, landing, odd):
+    write(landing, "yellow_tripdata_2019-01_000.csv", [line(), odd, line()])
+    assert files.landed_lines(spark, f"{landing}/*").count() == 3
+    assert _attempt(ingest.read_csv_strict(spark, f"{landing}/*", "yellow")) is None
+
+
+def test_only_newlines_end_lines(spark, landing):
+    write(landing, "yellow_tripdata_2019-01_000.csv", ["a\rb"])
+    assert [r.line for r in files.landed_lines(spark, f"{landing}/*").collect()] == ["a\rb"]
+
+
 def test_monthly_load_rerun_and_failure(spark, landing):
     write(landing, "yellow_tripdata_2019-01_000.csv", [line(), line(), line(fare="11")])
     write(landing, "yellow_tripdata_2019-02_000.csv", [line(), SHORT])

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tripflow.session import configure
 from tripflow.streaming import messages, sessions
 from tripflow.streaming.sink import read_upserted, upsert_writer
 from tripflow.streaming.stream import SESSION_KEYS, TOPIC_SCHEMA, Topic, publish_messages, run_until_drained, \
@@ -60,6 +61,23 @@ def _valid(spark, times, route=(1, 2)):
     return messages.valid_trips(topic_rows(spark, [payload(t, *route) for t in times]))
 
 
+def test_only_whole_objects_are_messages(spark):
+    good = payload("2019-10-01 00:10:00")
+    # Made-up payloads: trailing text, stray brackets and a second object void a message; a repeated key does not.
+    rows = [(1, good + " trailing"), (2, good + "]"), (3, good + "],["), (4, f"{good},{good}"), (5, f"[{good}]"), (6, '"text"'),
+            (7, good[:-1] + ', "PULocationID": 9}'), (8, f" {good}\n")]
+    configure(spark)
+    found = {r.msg_offset: r for r in messages.decode_messages(spark.createDataFrame(rows, "msg_offset long, payload string")).collect()}
+    assert {k: r.reason for k, r in found.items()} == {**dict.fromkeys(range(1, 7), "not_json"), 7: None, 8: None}
+    assert found[7].PULocationID == 9
+
+
+def test_a_batch_keeps_the_last_delivered_values(spark):
+    path = tempfile.mkdtemp(prefix="sink-") + "/t"
+    upsert_writer(path, ["k"])(spark.createDataFrame([(1, 5), (1, 3)], "k long, v long").coalesce(1), 0)
+    assert [tuple(r) for r in read_upserted(spark, path, ["k"]).collect()] == [(1, 3)]
+
+
 def test_sessions_and_longest(spark):
     v = _valid(spark, ["2019-10-01 00:00:00", "2019-10-01 00:05:00", "2019-10-01 00:10:01"])
     got = sorted((r.window_start, r.window_end, r.trip_count) for r in sessions.route_sessions(v).collect())

@@ -31,7 +31,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return fs.exists(hpath)
 
 
 # At most this many distinct partition values are listed to prune the target.
@@ -68,10 +68,13 @@ def prune_to_source(source: DataFrame, target: DataFrame, partition_by: Sequence
 
 
 def ensure_path_table(source: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Creates an empty Parquet table with ``source``'s columns at ``path`` if absent."""
+    """Creates an empty Parquet table with ``source``'s columns at ``path`` if absent.
+
+    Whatever stands at ``path`` counts as the table, and nothing there is ever removed.
+    """
     if table_exists(source.sparkSession, path):
         return
-    writer = source.limit(0).write.mode("overwrite")
+    writer = source.limit(0).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

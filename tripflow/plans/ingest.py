@@ -29,7 +29,7 @@ from tripflow.operators.lookup import maybe_broadcast
 from tripflow.operators.merge import ensure_path_table, merge_insert_only
 from tripflow.schemas import COLUMNS, DROPOFF, PICKUP, trip_schema
 from tripflow.session import checkpointed, configure
-from tripflow.sources.landed import bind_fields, has_files, header_of, read_numbered_lines, service_of
+from tripflow.sources.landed import bind_fields, data_lines, has_files, read_numbered_lines, service_of
 from tripflow.sources.tables import ensure_table, with_comments
 
 # Masters are partitioned by pickup time: the decimal master by date, the float
@@ -59,24 +59,19 @@ def file_month(file_name):
 def read_landed(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Lines of landed files without their header: ``file_name`` and ``line``.
 
-    One scan. Line 1 of a file is its header; it is recognised by being the
-    service's header text, which no data line can equal (a header field is
-    not a value of its column), so no line numbering pass is needed here.
+    Line 1 of each file is its header, whatever it says; every other line is data.
     """
-    configure(spark)
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    lines = (spark.read.text(paths)
-             .select(F.regexp_replace(F.col("_metadata.file_name"), r"\.gz$", "").alias("file_name"),
-                     F.col("value").alias("line")))
-    headers = [header_of(s) for s in COLUMNS]
-    return lines.where(~F.col("line").isin(*headers))
+    numbered = read_numbered_lines(spark, paths)
+    # The text hangs on the line number, so no later check of it is moved before the numbering.
+    text = F.when(F.col("line_no") > 1, F.col("line"))
+    return data_lines(numbered.withColumn("line", text)).select("file_name", "line")
 
 
 def _fail_on(bound: DataFrame, reasons: Sequence[str]) -> DataFrame:
     """Rows of ``bound``; evaluation fails on the first row whose reason is in ``reasons``."""
     msg = F.concat(F.lit("malformed landed line ("), F.col("reason"), F.lit(") in "),
                    F.col("file_name"), F.lit(": "), F.col("line"))
-    guard = F.when(F.col("reason").isin(*reasons), F.raise_error(msg)).otherwise(F.lit(True))
+    guard = F.when(F.col("line").isNotNull() & F.col("reason").isin(*reasons), F.raise_error(msg)).otherwise(F.lit(True))
     return bound.where(guard.cast("boolean"))
 
 
@@ -278,38 +273,22 @@ def read_master(spark: SparkSession, path: str, service: str, profile: str = "fl
     return spark.read.schema(master_schema(service, profile)).parquet(path).select(*cols)
 
 
-# Descriptions of the master tables' columns.
-MASTER_COMMENTS = {
-    "unique_row_id": "fingerprint of the trip: MD5 of vendor, pickup and dropoff times and zones (and fare and distance in the float profile)",
-    "filename": "landed file the row was loaded from",
-    "VendorID": "code of the technology provider that recorded the trip",
-    "passenger_count": "number of passengers, as entered by the driver of the vehicle",
-    "trip_distance": "trip distance in miles reported by the taximeter",
-    "RatecodeID": "final rate code in effect at the end of the trip",
-    "store_and_fwd_flag": "Y when the record was held in the vehicle before it was sent, N otherwise",
-    "PULocationID": "zone where the meter was engaged",
-    "DOLocationID": "zone where the meter was disengaged",
-    "payment_type": "numeric code of how the passenger paid",
-    "fare_amount": "time-and-distance fare calculated by the meter",
-    "extra": "miscellaneous extras and surcharges",
-    "mta_tax": "tax triggered by the metered rate in use",
-    "tip_amount": "tip amount (card tips only)",
-    "tolls_amount": "total of tolls paid on the trip",
-    "ehail_fee": "e-hail fee",
-    "improvement_surcharge": "improvement surcharge assessed at the flag drop",
-    "total_amount": "total amount charged to passengers, cash tips excluded",
-    "trip_type": "1 for a street hail, 2 for a dispatch",
-    "congestion_surcharge": "congestion surcharge",
-}
+# How the text of a landed field becomes a value of each type.
+READ_AS = {"string": "text as landed", "int": "whole number", "bigint": "whole number", "double": "decimal number",
+           "decimal(38,9)": "exact decimal number", "timestamp": "UTC time from yyyy-MM-dd HH:mm:ss"}
+
+
+def master_comments(service: str, profile: str) -> dict[str, str]:
+    """A description of every column of a master table."""
+    fields = {f.name: f"{READ_AS[f.dataType.simpleString()]}; null if empty" for f in trip_schema(service, profile).fields}
+    used = "vendor, times and zones" + (", fare and distance" if profile == "float" else "")
+    return fields | {"unique_row_id": f"fingerprint of the trip: MD5 of its {used}", "filename": "landed file that the row comes from",
+                     partition_column(profile): f"{PARTITIONING[profile][1]} of the pickup; the table is partitioned by it"}
 
 
 def register_master(spark: SparkSession, name: str, path: str, service: str, profile: str = "float") -> DataFrame:
     """Registers a master table in the catalog (typed, described, partitioned) if absent;
     loads keep appending to ``path`` and the registration picks up new partitions."""
-    schema = with_comments(master_schema(service, profile), {
-        **MASTER_COMMENTS,
-        "tpep_pickup_datetime": "time the meter was engaged", "lpep_pickup_datetime": "time the meter was engaged",
-        "tpep_dropoff_datetime": "time the meter was disengaged",
-        "lpep_dropoff_datetime": "time the meter was disengaged"})
+    schema = with_comments(master_schema(service, profile), master_comments(service, profile))
     return ensure_table(spark, name, schema, path, [partition_column(profile)],
                         f"{service} trips loaded from landed monthly files")

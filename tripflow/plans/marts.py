@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,14 +65,16 @@ def monthly_fare_percentiles(fact: DataFrame, year: int | None = None,
     buffer is a map from distinct fare to count, merged after the shuffle, so
     memory follows the number of distinct fares of a group (small: fares are
     cents), not its row count. ``year`` and ``month`` restrict the result to
-    one period; the filter is pushed below the aggregation.
+    one period; a year is a time range, which reaches the scan.
     """
     valid = valid_fares(fact)
     y = F.year("pickup_datetime").cast("long")
     m = F.month("pickup_datetime").cast("long")
     if year is not None:
-        valid = valid.where(y == year)
-    if month is not None:
+        last = (year, month + 1) if month not in (None, 12) else (year + 1, 1)
+        start, end = (F.lit(datetime(*part, 1, tzinfo=timezone.utc)) for part in ((year, month or 1), last))
+        valid = valid.where((F.col("pickup_datetime") >= start) & (F.col("pickup_datetime") < end))
+    elif month is not None:
         valid = valid.where(m == month)
     pct = F.percentile(F.col("fare_amount").cast("double"), F.array(*[F.lit(p) for _, p in FARE_PERCENTILES]))
     out = (valid.groupBy("service_type", y.alias("revenue_year"), m.alias("revenue_month"))

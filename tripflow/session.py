@@ -13,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A repeated key in a JSON message keeps its last value instead of voiding the message.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -29,7 +29,7 @@ def with_date(df: DataFrame, ts: str, name: str) -> DataFrame:
 
 
 def _laid_out(df: DataFrame, ts: str, date_col: str, cluster_by: Sequence[str]) -> DataFrame:
-    """Range-partitioned on (date, cluster columns or the timestamp), then sorted.
+    """Range-partitioned on (date, cluster columns, timestamp), then sorted.
 
     Range partitioning samples the keys, so a date holding a large share of
     the rows is split over several tasks (several files of that one date)
@@ -37,7 +37,7 @@ def _laid_out(df: DataFrame, ts: str, date_col: str, cluster_by: Sequence[str])
     the cluster columns.
     """
     dated = with_date(df, ts, date_col)
-    within = list(cluster_by) or [ts]
+    within = [*cluster_by, *([] if ts in cluster_by else [ts])]
     return dated.repartitionByRange(date_col, *within).sortWithinPartitions(date_col, *within)
 
 

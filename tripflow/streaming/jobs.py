@@ -27,7 +27,10 @@ def messages_to_trips_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
-    return messages.message_quarantine(read_table(spark, root, "trip_messages"))
+    """Writes the messages that give no trip to a fresh quarantine table and reads it back."""
+    path = fresh_path(spark, "message-quarantine")
+    messages.message_quarantine(read_table(spark, root, "trip_messages")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def route_sessions_job(spark: SparkSession, root: str) -> DataFrame:

@@ -76,11 +76,16 @@ def decode_messages(raw: DataFrame, payload: str = "payload", keep: tuple[str, .
     the decoding instead of being pushed down and re-parsing the payload.
     """
     keep = list(keep)
-    parsed = raw.select(*keep, F.col(payload).alias("payload"), F.try_parse_json(F.col(payload)).alias("__v"))
+    # The parser stops after the first value. Inside an array with an end mark, anything
+    # after the object breaks the array or moves the mark.
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit(',"#end#"]')))
+    parsed = raw.select(*keep, F.col(payload).alias("payload"), framed.alias("__v"))
+    whole = ((F.try_variant_get("__v", "$[1]", "string") == "#end#") & F.try_variant_get("__v", "$[2]", "variant").isNull()
+             & F.schema_of_variant(F.try_variant_get("__v", "$[0]", "variant")).startswith("OBJECT"))
     parts = parsed.select(
         *keep, "payload",
-        F.coalesce(F.schema_of_variant("__v").startswith("OBJECT"), F.lit(False)).alias("__obj"),
-        *[F.try_variant_get("__v", f"$.{k}", "variant").alias(f"__{k}") for k in MESSAGE_FIELDS])
+        F.coalesce(whole, F.lit(False)).alias("__obj"),
+        *[F.try_variant_get("__v", f"$[0].{k}", "variant").alias(f"__{k}") for k in MESSAGE_FIELDS])
     obj = F.col("__obj")
     values = parts.select(
         *keep, "payload", obj.alias("__obj"),

@@ -3,8 +3,7 @@
 Each micro-batch writes its rows into its own ``batch_id`` partition with
 dynamic partition overwrite, so a batch replayed after a failure replaces
 its earlier attempt instead of adding to it. Reading resolves every key to
-the row of the latest batch that delivered it (merge on read); compaction
-rewrites the resolved rows as one new base partition when wanted.
+the row of the latest batch that delivered it (merge on read).
 """
 
 from __future__ import annotations
@@ -27,14 +26,15 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
 def upsert_writer(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function upserting into the keyed table at ``path``.
 
-    Inside one batch a key keeps a single row (the greatest by its values), so
-    the stored batch holds each key once.
+    Inside one batch a key keeps the row delivered last, so the stored batch
+    holds each key once.
     """
     keys = list(keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         values = [c for c in batch.columns if c not in keys]
-        one = (batch.groupBy(*keys).agg(F.max(F.struct(*values)).alias("__v"))
+        one = (batch.withColumn("__order", F.monotonically_increasing_id())
+               .groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("__order")).alias("__v"))
                .select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values]))
         write_batch(one, path, batch_id)
 
