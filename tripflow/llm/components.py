@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.session import checkpointed
+from tripflow.session import fresh_path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the session's shared work folder and read back, its lineage cut."""
+    df.write.parquet(path := fresh_path(df.sparkSession, name))
+    return df.sparkSession.read.parquet(path)
 
 
 def _stars(edges: DataFrame, small: bool) -> DataFrame:
@@ -27,15 +33,15 @@ def components(edges: DataFrame) -> DataFrame:
     that is not its component's least one. ``edges`` has the integer columns a and b.
 
     Alternates the two star operations until the edges stand still; the rounds grow with
-    the logarithm of the component sizes. Each round is checkpointed.
+    the logarithm of the component sizes. Each round is written to the shared work folder.
     """
     def state(e: DataFrame):
         return e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
 
-    edges = checkpointed(edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a != b").distinct())
+    edges = stored(edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a != b").distinct(), "edges")
     before = state(edges)
     while before[0]:
-        edges = checkpointed(_stars(_stars(edges, small=False), small=True))
+        edges = stored(_stars(_stars(edges, small=False), small=True), "edges")
         now = state(edges)
         if now == before:
             break

@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.components import components
+from tripflow.llm.components import components, stored
 from tripflow.llm.text import Words, chunks, documents_of, mix, own_id, public_id
-from tripflow.session import configure, fresh_path
+from tripflow.session import configure
 
 BANDS, ROWS = 40, 5
 HASHES = BANDS * ROWS
@@ -133,13 +133,8 @@ def link(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     words are linked with nothing. Rows that repeat a doc_id belong together and are each
     returned; component_id is null where no document of the component has a doc_id.
     """
-    spark = configure(docs.sparkSession)
+    configure(docs.sparkSession)
     docs = documents_of(docs)
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(path := fresh_path(spark, name))
-        return spark.read.parquet(path)
-
     sketches = stored(_sketches(docs, width), "sketches")
     # One node for all documents with the same set; its id is their smallest.
     nodes = sketches.where("n > 0").groupBy("s1", "s2").agg(F.min(F.struct("id", F.struct("n", "sig", "map", "spare").alias("sketch"), "keys")).alias("x"))
