@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 # Ids from here on stand for a null doc_id inside an operator; they sort after all others.
 NULL_IDS = 2**62
 CHUNK_BYTES = 1 << 20
+CHUNK_ROWS = 2000
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 PLAIN = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
@@ -47,12 +48,13 @@ def public_id(column: str = "id", name: str = "doc_id") -> Column:
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut into slices of about ``limit`` text bytes; a longer text is a slice of its own."""
+    """The batches cut into slices of about ``limit`` text bytes and at most CHUNK_ROWS rows; a longer text is a slice of its own."""
     for batch in batches:
         ends = offsets(batch.column(column))
         start, n = 0, batch.num_rows
         while start < n:
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] + limit, side="right")) - 1)
+            stop = min(stop, start + CHUNK_ROWS, n)
             yield batch.slice(start, stop - start)
             start = stop
 
