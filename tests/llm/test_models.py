@@ -45,6 +45,15 @@ def test_toxic_documents_stand_out(docs, labels):
     assert (model.thresholds[1:] >= model.thresholds[:-1]).all()
 
 
+def test_unseen_forms_of_an_insult_are_toxic(spark):
+    # "grumpf" is a made-up insult; every document has a form of its own.
+    rows = [(k, f"some plain words {'grumpf' if k % 3 == 0 else 'gentle'}{k}x stand here") for k in range(600)]
+    marks = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(400)], "doc_id long, toxic int")
+    docs = table(spark, rows)
+    found = toxicity.grade(docs, toxicity.train(docs, marks)).where("doc_id >= 400").collect()
+    assert {r.doc_id for r in found if r.toxic} == {k for k in range(400, 600) if k % 3 == 0}
+
+
 def test_quality_rules_count_exactly(spark, overlapping, odd_rows):
     rows = [*overlapping, *((1000 + k, t) for k, (_, t) in enumerate(odd_rows)), (2000, "a # b\na # b\n\n \nc | d\n" + "x y z u v w " * 3)]
     found = quality_rules.judge(table(spark, rows), spark.createDataFrame([(1,), (None,)], "doc_id long")).collect()

@@ -1,8 +1,9 @@
 """Severity of toxic language by cumulative-link ordinal regression.
 
-A text's distinct words, hashed, are its features. One weight vector serves all severity
-grades; ordered thresholds split its score into grades. An elastic net keeps the weights
-of words that say nothing at zero, so a long text gathers no score from them.
+A text's distinct words and word beginnings, hashed, are its features; a beginning stands
+for a family of inflected or compound insults of which each form is rare. One weight vector
+serves all severity grades; ordered thresholds split its score into grades. An elastic net
+keeps the weights of words that say nothing at zero, so a long text gathers no score from them.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.text import Words, chunks, documents_of, public_id
+from tripflow.llm.text import PrefixHash, Words, chunks, documents_of, mix, public_id
 
 BUCKET_BITS = 18
 GRADES = 4
+BEGINNINGS = (4, 5, 6, 8)  # bytes
 
 
 @dataclass(frozen=True)
@@ -32,9 +34,16 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every word, and each text's bounds in them."""
+    """The buckets of every word and its beginnings, and each text's bounds in them."""
     words = Words(pc.utf8_lower(column), plain=True)
-    return (words.hashes() >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), words.first
+    hashes, size = PrefixHash(words.data), words.end - words.start
+    out = np.empty((len(size), 1 + len(BEGINNINGS)), np.int32)
+    out[:, 0] = words.hashes() >> np.uint64(64 - BUCKET_BITS)
+    for k, length in enumerate(BEGINNINGS, 1):
+        begin = mix(hashes.slices(words.start, words.start + np.minimum(length, size)) + np.uint64(1 << 40 | length))
+        # A shorter word has no such beginning and stands for itself once more.
+        out[:, k] = np.where(size >= length, begin >> np.uint64(64 - BUCKET_BITS), out[:, 0])
+    return out.reshape(-1), words.first * out.shape[1]
 
 
 def at_least(score: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -113,7 +122,7 @@ def grade(docs: DataFrame, model: SeverityModel | None) -> DataFrame:
                 # Words without weight drop out before the distinct ones are looked for.
                 telling = np.flatnonzero(own.weights[buckets])
                 document = np.searchsorted(first, telling, "right") - 1
-                pairs = np.unique(document << BUCKET_BITS | buckets[telling])
+                pairs = np.unique(document << BUCKET_BITS | buckets[telling].astype(np.int64))
                 score = np.bincount(pairs >> BUCKET_BITS, own.weights[pairs & (1 << BUCKET_BITS) - 1], batch.num_rows)
             p = at_least(score, own.thresholds) if own else np.zeros((batch.num_rows, 1))
             p[np.diff(first) == 0] = 0
