@@ -51,16 +51,21 @@ def at_least(score: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return _sigmoid(np.asarray(score)[:, None] - thresholds)
 
 
-def fit(rows: list[np.ndarray], grades: np.ndarray, levels: int, passes: int = 12, batch: int = 64, rate: float = 0.3, l1: float = 3e-3, l2: float = 1e-5) -> SeverityModel:
-    """Fits shared weights and ordered thresholds to texts' distinct buckets and their grades."""
+def fit(rows: list[np.ndarray], grades: np.ndarray, levels: int, steps: int = 1500, batch: int = 64, rate: float = 0.3, l1: float = 3e-3, l2: float = 1e-5) -> SeverityModel:
+    """Fits shared weights and ordered thresholds to texts' distinct buckets and their grades.
+
+    Few texts are gone through more often, so that every fit has about ``steps`` steps.
+    """
     size = np.array([len(r) for r in rows])
     flat, first = np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64), np.append(0, np.cumsum(size))
     used, flat = np.unique(flat, return_inverse=True)
     w, squares = np.zeros(len(used)), np.full(len(used), 1e-4)
     thresholds, order = np.linspace(1, 2, levels - 1), np.random.default_rng(2)
     beyond = grades[:, None] > np.arange(levels - 1)
+    batches = max(1, len(rows) // batch)
+    passes = -(-steps // batches)
     for turn in range(passes):
-        for own in np.array_split(order.permutation(len(rows)), max(1, len(rows) // batch)):
+        for own in np.array_split(order.permutation(len(rows)), batches):
             at = np.concatenate([np.arange(first[i], first[i + 1]) for i in own])
             row = np.repeat(np.arange(len(own)), size[own])
             score = np.bincount(row, w[flat[at]], len(own))
