@@ -9,10 +9,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tripflow.__main__ import main
 from tripflow.session import configure
 from tripflow.streaming import messages, sessions
 from tripflow.streaming.sink import read_upserted, upsert_writer
-from tripflow.streaming.stream import SESSION_KEYS, TOPIC_SCHEMA, Topic, publish_messages, run_until_drained, \
+from tripflow.streaming.stream import TOPIC_SCHEMA, Topic, publish_messages, read_sessions, run_until_drained, \
     start_session_stream
 
 
@@ -127,14 +128,25 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark):
     more.coalesce(1).write.mode("append").parquet(topic.path)
     run_until_drained(start_session_stream(spark, topic, sink, quarantine, ck))
     run_until_drained(start_session_stream(spark, topic, sink, quarantine, ck))
-    got = sorted(tuple(r) for r in read_upserted(spark, sink, SESSION_KEYS)
-                 .select("pu_location_id", "do_location_id", "trip_count", "window_start", "window_end").collect())
+    got = sorted(tuple(r) for r in read_sessions(spark, sink).collect())
     batch = sorted(tuple(r) for r in sessions.route_sessions(
         messages.valid_trips(topic_rows(spark, payloads))).collect())
     assert got == batch and len(got) == 6
     assert [r.reason for r in spark.read.parquet(quarantine).collect()] == ["not_json"]
 
 
+def test_an_on_time_message_joins_its_written_session(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    # The second delivery moves the watermark past the session's end; the third message is still on time for it.
+    for k, (t, *route) in enumerate([("2019-10-01 08:00:00", 1, 2), ("2019-10-01 08:05:06", 5, 6), ("2019-10-01 08:00:30", 1, 2), ("2999-01-01 00:00:00", -1, -1)]):
+        rows = topic_rows(spark, [payload(t, *route)]).withColumn("msg_offset", F.lit(k).cast("long"))
+        rows.coalesce(1).write.mode("append").parquet(f"{root}/topic")
+        assert main(["sessions", f"{root}/topic", root]) == 0
+    found = [tuple(r) for r in read_sessions(spark, f"{root}/sessions").where("pu_location_id = 1").collect()]
+    assert found == [(1, 2, 2, dt.datetime(2019, 10, 1, 8, 0), dt.datetime(2019, 10, 1, 8, 5, 30))]
+    assert spark.read.parquet(f"{root}/sessions").where("pu_location_id = 1").count() == 2
+
+
 def test_publish_appends_messages_with_increasing_offsets(spark):
     topic = Topic(path=tempfile.mkdtemp(prefix="topic-") + "/t")
     msgs = spark.createDataFrame([(json.dumps({"a": i}),) for i in range(5)], "message string")

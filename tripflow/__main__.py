@@ -1,7 +1,12 @@
 """Command-line runner: ``python -m tripflow JOB TABLES OUTPUT`` (or this file under spark-submit).
 
 Runs one job over the folder of landed tables and writes its result as
-Parquet to OUTPUT (replacing it). ``--list`` prints the job names.
+Parquet to OUTPUT (replacing it). ``--list`` prints the job names. The job
+``quality_report`` exits with 1 after writing when an error-level check fails.
+
+``python -m tripflow load SERVICE LANDED MASTER FIRST [LAST]`` loads landed monthly
+files into a master table, and ``python -m tripflow sessions TOPIC SINK`` runs the
+streaming session job.
 """
 
 from __future__ import annotations
@@ -11,9 +16,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from tripflow.operators.checks import QualityError, enforce
 from tripflow.plans import jobs as plan_jobs
+from tripflow.plans.ingest import backfill, load_month
 from tripflow.session import configure
 from tripflow.streaming import jobs as message_jobs
+from tripflow.streaming.stream import Topic, run_until_drained, start_session_stream
 
 
 def available() -> dict:
@@ -25,7 +33,48 @@ def available() -> dict:
     return found
 
 
+def load(argv: list[str]) -> int:
+    parser = argparse.ArgumentParser(prog="tripflow load", description="Load landed monthly files into a master table.")
+    parser.add_argument("service", choices=["green", "yellow"])
+    parser.add_argument("landed", help="folder holding the landed CSV files")
+    parser.add_argument("master", help="Parquet folder of the master table")
+    parser.add_argument("first", help="month to load, yyyy-MM; a malformed line in it fails the load")
+    parser.add_argument("last", nargs="?", help="load all months up to this one, leaving out those with a malformed line")
+    parser.add_argument("--profile", choices=["float", "decimal"], default="float")
+    a = parser.parse_args(argv)
+    spark = configure(SparkSession.builder.appName("tripflow-load").getOrCreate())
+    if a.last:
+        added = backfill(spark, a.landed, a.service, a.first, a.last, a.master, a.profile)
+    else:
+        added = load_month(spark, a.landed, a.service, a.first, a.master, a.profile)
+    print(f"{added} rows added to {a.master}")
+    return 0
+
+
+def stream_sessions(argv: list[str]) -> int:
+    parser = argparse.ArgumentParser(prog="tripflow sessions", description="Run the streaming session job.")
+    parser.add_argument("topic", help="folder of message files or, with --servers, a Kafka topic")
+    parser.add_argument("sink", help="folder for the tables sessions and quarantine, and the checkpoint to resume from")
+    parser.add_argument("--servers", help="Kafka bootstrap servers")
+    parser.add_argument("--follow", action="store_true", help="keep waiting for messages instead of ending after those at hand")
+    a = parser.parse_args(argv)
+    spark = configure(SparkSession.builder.appName("tripflow-sessions").getOrCreate())
+    topic = Topic(kafka={"kafka.bootstrap.servers": a.servers, "subscribe": a.topic}) if a.servers else Topic(path=a.topic)
+    queries = start_session_stream(spark, topic, f"{a.sink}/sessions", f"{a.sink}/quarantine", f"{a.sink}/checkpoint", available_now=not a.follow)
+    if a.follow:
+        spark.streams.awaitAnyTermination()
+    else:
+        run_until_drained(queries)
+    return 0
+
+
+COMMANDS = {"load": load, "sessions": stream_sessions}
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] in COMMANDS:
+        return COMMANDS[argv[0]](argv[1:])
     jobs = available()
     parser = argparse.ArgumentParser(prog="tripflow", description="Run a tripflow job.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
@@ -42,6 +91,12 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = configure(SparkSession.builder.appName(f"tripflow-{args.job}").getOrCreate())
     jobs[args.job](spark, args.tables).write.mode("overwrite").parquet(args.output)
+    if args.job == "quality_report":
+        try:
+            enforce(spark.read.parquet(args.output))
+        except QualityError as failed:
+            print(failed, file=sys.stderr)
+            return 1
     return 0
 
 

@@ -45,17 +45,27 @@ def route_sessions(trips: DataFrame, gap: str = "5 minutes", ts: str = "event_ti
     events = events.withColumn("sid", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     pieces = (events.groupBy("pu", "do", "b", "sid")
               .agg(F.min("t").alias("first"), F.max("t").alias("last"), F.sum("n").alias("n")))
-    w2 = Window.partitionBy("pu", "do").orderBy("first")
-    joins = F.coalesce((F.col("first") - F.lag("last").over(w2) > g).cast("int"), F.lit(1))
-    pieces = pieces.withColumn("sid2", F.sum(joins).over(w2.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = (pieces.groupBy("pu", "do", "sid2")
-                .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n")))
-    return sessions.select(
+    return joined_sessions(pieces.select(
         F.col("pu").cast("int").alias("pu_location_id"),
         F.col("do").cast("int").alias("do_location_id"),
         F.col("n").cast("long").alias("trip_count"),
         F.timestamp_seconds("first").alias("window_start"),
-        F.timestamp_seconds(F.col("last") + g).alias("window_end"))
+        F.timestamp_seconds(F.col("last") + g).alias("window_end")))
+
+
+def joined_sessions(pieces: DataFrame) -> DataFrame:
+    """Sessions from pieces of them: rows of one route whose windows touch or overlap
+    become one session with the sum of their trips."""
+    route = ["pu_location_id", "do_location_id"]
+    w = Window.partitionBy(*route).orderBy("window_start", "window_end")
+    reached = F.max("window_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce((F.col("window_start") > reached).cast("int"), F.lit(1))
+    numbered = (pieces.withColumn("__starts", starts)
+                .withColumn("__session", F.sum("__starts").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    return (numbered.groupBy(*route, "__session")
+            .agg(F.sum("trip_count").alias("trip_count"), F.min("window_start").alias("window_start"),
+                 F.max("window_end").alias("window_end"))
+            .select(*SESSION_COLUMNS))
 
 
 def offset_blocks(df: DataFrame, order: str, rows_per_block: int = 1_000_000,

@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.session import configure
 from tripflow.streaming.messages import decode_messages
-from tripflow.streaming.sink import upsert_writer
+from tripflow.streaming.sessions import joined_sessions
+from tripflow.streaming.sink import read_upserted, upsert_writer
 
 SESSION_KEYS = ["pu_location_id", "do_location_id", "window_start"]
 
@@ -104,6 +105,15 @@ def start_session_stream(spark: SparkSession, topic: Topic, sink_path: str, quar
     return [sessions, rejected]
 
 
+def read_sessions(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The sessions that the stream has written.
+
+    A message can be on time although its route's last session is already closed and
+    written; the stream then writes a further session that overlaps it. Both are one here.
+    """
+    return joined_sessions(read_upserted(spark, sink_path, SESSION_KEYS))
+
+
 def run_until_drained(queries: list[StreamingQuery]) -> None:
     """Waits for available-now queries to finish and surfaces a failure."""
     for q in queries:
