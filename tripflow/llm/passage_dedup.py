@@ -1,9 +1,10 @@
 """Removing passages that an earlier document has, by a compacted De Bruijn graph of words.
 
-Every 13-word window is an edge between its first and last twelve words. Edges that
-follow one another without a branch travel as one path: a path that stands alike in all its
-documents needs one comparison. Only where paths branch are single edges compared, word
-by word at their places in the source texts.
+Every 13-word window is an edge between its first and last twelve words. Edges that follow
+one another and share their least n-gram travel as one path. Paths are not joined beyond
+that, so a long passage is several of them. A path that stands alike in all its documents
+needs one comparison. Only where paths branch are single edges compared, word by word at
+their places in the source texts.
 """
 
 from __future__ import annotations
