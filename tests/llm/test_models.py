@@ -83,6 +83,26 @@ def test_edited_benchmark_passages_are_found(spark):
     assert not decontaminate.contaminated(table(spark, rows), items.limit(0)).collect()
 
 
+def test_no_edit_hides_a_benchmark_passage(spark):
+    # Made-up items and edits; the scores are those of the alignment, whatever other copies the corpus has.
+    item = [f"word{k}" for k in range(40)]
+    other = " ".join(f"other{k}" for k in range(50))
+    edits = {
+        1: (item, 1),
+        2: ([w if k % 5 != 4 else "changed" for k, w in enumerate(item)], 25 / 40),
+        3: ([w if k % 6 != 5 else "changed" for k, w in enumerate(item)], 28 / 40),
+        4: ([w if k % 4 != 3 else "changed" for k, w in enumerate(item)], 21 / 40),
+        5: ([w for k, w in enumerate(item) if k % 5 != 4], 25 / 40),
+        6: ([x for k, w in enumerate(item) for x in ([w, "added"] if k % 2 else [w])], 21 / 40),
+        7: ([*item[:20], *["added"] * 15, *item[20:]], 25 / 40),
+    }
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    for chosen in (edits, {k: edits[k] for k in (2, 3, 4)}):
+        rows = [(k, f"{other} {' '.join(edited)} {other}") for k, (edited, _) in chosen.items()]
+        found = {r.doc_id: r.score for r in decontaminate.contaminated(table(spark, rows), items).collect()}
+        assert found == pytest.approx({k: score for k, (_, score) in chosen.items()})
+
+
 def test_personal_data(spark, docs):
     # Made-up addresses and numbers.
     text = "mail a.b+c@mail.example.com or call +1 (017) 555-7713, from 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111 é."

@@ -1,8 +1,10 @@
 """Training documents that hold passages of a benchmark, also edited or paraphrased ones.
 
-Word n-grams of the benchmark seed the search: of each passage, those that the corpus has
-most rarely. Where a document has a seed, Smith-Waterman alignment of words scores the place
-against the whole passage, so changed, missing and added words only lower the score.
+Smith-Waterman alignment of words scores places of a document against whole passages, so
+changed, missing and added words only lower the score. Word pairs choose the places, and lose
+none: an alignment that scores ``need`` words has at least need - 1 of its passage's pairs
+unbroken, so however the edits fall, at most size - need pairs are gone. With SHARED pairs more
+than that as seeds, SHARED of them are left. The pairs that the corpus has most rarely serve.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.text import Words, chunks, documents_of, mix, public_id
 
-SEED_WORDS = 3
+SEED_WORDS = 2
+SHARED = 3
 PASSAGE_WORDS = 96
 BLOCK_BYTES = 8 << 20
 FILTER_BITS = 22
@@ -33,6 +36,14 @@ class Passages:
     passage: np.ndarray  # of each seed
     place: np.ndarray  # of each seed in its passage
 
+    def need(self, least: float) -> np.ndarray:
+        """The score in words that is the share ``least`` of each passage."""
+        return np.ceil(least * self.sizes - 1e-9).astype(np.int64)
+
+    def shared(self, least: float) -> np.ndarray:
+        """How many seeds every alignment of that score has."""
+        return np.clip(self.need(least) - 1, 1, SHARED)
+
 
 def _words(column: pa.Array) -> Words:
     return Words(pc.utf8_lower(column), plain=True)
@@ -97,8 +108,9 @@ def align(passages: np.ndarray, sizes: np.ndarray, windows: np.ndarray) -> np.nd
     return best / np.maximum(sizes, 1)
 
 
-def _rarest(docs: DataFrame, passages: Passages, share: float) -> Passages:
-    """Keeps of each passage the ``share`` of seeds that occur least often in all documents."""
+def _rarest(docs: DataFrame, passages: Passages, least: float) -> Passages:
+    """Keeps of each passage the seeds that occur least often in all documents, as many as
+    leave :meth:`Passages.shared` of them in any alignment that scores ``least``."""
     sc = docs.sparkSession.sparkContext
     distinct = np.unique(passages.seeds)
     shared = sc.broadcast(distinct)
@@ -119,7 +131,7 @@ def _rarest(docs: DataFrame, passages: Passages, share: float) -> Passages:
     order = np.lexsort((passages.place, often, passages.passage))
     first = np.searchsorted(passages.passage[order], np.arange(len(passages.sizes)))
     rank = np.arange(len(order)) - first[passages.passage[order]]
-    limit = np.ceil(share * (passages.sizes - SEED_WORDS + 1))
+    limit = passages.sizes - passages.need(least) + passages.shared(least)
     kept = np.sort(order[rank < limit[passages.passage[order]]])
     return Passages(passages.items, passages.words, passages.sizes, passages.seeds[kept], passages.passage[kept], passages.place[kept])
 
@@ -129,20 +141,25 @@ def _matches(h: np.ndarray, first: np.ndarray, p: Passages, table: np.ndarray, l
     at, low, high = _hits(h, p.seeds, table)
     each = high - low
     seed = np.repeat(low - (np.cumsum(each) - each), each) + np.arange(int(each.sum()))
-    at, passage = np.repeat(at, each), p.passage[seed]
+    at = np.repeat(at, each)
     document = np.searchsorted(first, at, "right") - 1
     # A seed that runs over a document's end is none.
     inside = at + SEED_WORDS <= first[document + 1]
-    # Hits of one passage at about the same offset are one place.
-    offset = (at - p.place[seed])[inside]
-    room = PASSAGE_WORDS // 4
-    places = np.unique(np.stack([document[inside], passage[inside], offset // room]), axis=1)
-    document, passage, start = places[0], places[1], places[2] * room - room
-    span = np.arange(PASSAGE_WORDS + 3 * room)
+    at, document, passage, place = at[inside], document[inside], p.passage[seed[inside]], p.place[seed[inside]]
+    # Added and missing words shift an alignment by less than two bands in all.
+    room = np.maximum(p.sizes - p.need(least), 1)
+    band = (at - place) // room[passage]
+    document, passage, band, place = (np.concatenate(pair) for pair in ((document, document), (passage, passage), (band, band - 1), (place, place)))
+    order = np.lexsort((place, band, passage, document))
+    hits = np.stack([document, passage, band, place])[:, order]
+    hits = hits[:, np.append(True, (hits[:, 1:] != hits[:, :-1]).any(0))[:hits.shape[1]]]
+    begins = np.flatnonzero(np.append(True, (hits[:3, 1:] != hits[:3, :-1]).any(0))[:hits.shape[1]])
+    places = hits[:, begins[np.diff(np.append(begins, hits.shape[1])) >= p.shared(least)[hits[1, begins]]]]
+    document, passage = places[0], places[1]
+    start, length = places[2] * room[passage], p.sizes[passage] + 2 * room[passage]
     for k in range(0, len(document), 512):
         own, which = document[k:k + 512], passage[k:k + 512]
-        reach = int(p.sizes[which].max()) + 3 * room
-        words = start[k:k + 512, None] + span[:reach]
+        words = start[k:k + 512, None] + np.arange(length[k:k + 512].max())
         within = (words >= first[own][:, None]) & (words < first[own + 1][:, None])
         window = np.where(within, h[np.clip(words, 0, len(h) - 1)], np.uint64(1))
         score = align(p.words[which], p.sizes[which], window)
@@ -150,7 +167,7 @@ def _matches(h: np.ndarray, first: np.ndarray, p: Passages, table: np.ndarray, l
         yield from zip(own[good].tolist(), which[good].tolist(), score[good].tolist(), strict=True)
 
 
-def _blocks(docs: DataFrame, benchmark: DataFrame, least_words: int, share: float):
+def _blocks(docs: DataFrame, benchmark: DataFrame, least_words: int, least: float):
     """The benchmark's passages in blocks of bounded size, each with its items' ids."""
     text = F.col("text").cast("string")
     items = benchmark.where(text.isNotNull()).select(F.col("item_id").cast("long").alias("item_id"), text.alias("text"))
@@ -159,7 +176,7 @@ def _blocks(docs: DataFrame, benchmark: DataFrame, least_words: int, share: floa
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == block)
         own = sorted(own.toLocalIterator(), key=lambda r: (r.item_id is None, r.item_id, r.text))
-        yield docs.sparkSession.sparkContext.broadcast((_rarest(docs, _passages(own, least_words), share), [r.item_id for r in own]))
+        yield docs.sparkSession.sparkContext.broadcast((_rarest(docs, _passages(own, least_words), least), [r.item_id for r in own]))
 
 
 def _best(column: pa.Array, p: Passages, table: np.ndarray, least: float) -> dict[tuple[int, int], float]:
@@ -172,7 +189,7 @@ def _best(column: pa.Array, p: Passages, table: np.ndarray, least: float) -> dic
     return best
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, least_words: int = 8, share: float = 0.5) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, least_words: int = 8) -> DataFrame:
     """doc_id, item_id and ``score`` of every document that holds a passage of an item.
 
     The score is the best alignment's, from ``least`` to 1 (a whole, unchanged copy). Case
@@ -183,7 +200,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, leas
     """
     rows = documents_of(docs).select("id", "text")
     found = rows.limit(0).selectExpr("id", "id AS item_id", "0D AS score")
-    for shared in _blocks(rows, benchmark, least_words, share):
+    for shared in _blocks(rows, benchmark, least_words, least):
 
         def search(batches, shared=shared):
             p, ids = shared.value
@@ -197,10 +214,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, leas
     return found.select(public_id(), "item_id", "score")
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, least_words: int = 8, share: float = 0.5) -> DataFrame:
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, least_words: int = 8) -> DataFrame:
     """The rows of ``docs`` that hold no passage of the benchmark, with all their columns."""
     rows = documents_of(docs).select("id", "text")
-    for shared in _blocks(rows, benchmark, least_words, share):
+    for shared in _blocks(rows, benchmark, least_words, least):
 
         def search(batches, shared=shared):
             p, _ = shared.value
