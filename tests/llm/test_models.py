@@ -103,6 +103,15 @@ def test_no_edit_hides_a_benchmark_passage(spark):
         assert found == pytest.approx({k: score for k, (_, score) in chosen.items()})
 
 
+def test_quotes_from_anywhere_in_a_long_benchmark_item_are_found(spark):
+    item = [f"word{k}" for k in range(300)]
+    rows = [(k, f"before it {' '.join(item[k:k + 48])} after it") for k in range(253)]
+    rows.append((1000, " ".join(item[50:140])))
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.score for r in decontaminate.contaminated(table(spark, rows), items).collect()}
+    assert set(found) == {k for k, _ in rows} and found[1000] > 0.9
+
+
 def test_personal_data(spark, docs):
     # Made-up addresses and numbers.
     text = "mail a.b+c@mail.example.com or call +1 (017) 555-7713, from 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111 é."

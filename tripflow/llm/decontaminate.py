@@ -57,12 +57,13 @@ def _grams(h: np.ndarray) -> np.ndarray:
 
 
 def _passages(items: list, least_words: int) -> Passages:
-    """Items cut into passages of at most PASSAGE_WORDS words, the last of an item as long as the others."""
+    """Items cut into passages of at most PASSAGE_WORDS words, the last of an item as long as the
+    others. Each begins in the middle of the one before, so any run of half their length lies whole in one."""
     words = _words(pa.array([i.text for i in items], pa.string()))
     h, owner, rows = words.hashes(), [], []
     for k, (a, b) in enumerate(zip(words.first.tolist(), words.first[1:].tolist(), strict=False)):
         if b - a >= least_words:
-            starts = sorted({*range(a, max(a + 1, b - PASSAGE_WORDS + 1), PASSAGE_WORDS), max(a, b - PASSAGE_WORDS)})
+            starts = sorted({*range(a, max(a + 1, b - PASSAGE_WORDS + 1), PASSAGE_WORDS // 2), max(a, b - PASSAGE_WORDS)})
             rows += [h[s:min(b, s + PASSAGE_WORDS)] for s in starts]
             owner += [k] * len(starts)
     table = np.zeros((len(rows), PASSAGE_WORDS), np.uint64)
@@ -195,7 +196,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, leas
     The score is the best alignment's, from ``least`` to 1 (a whole, unchanged copy). Case
     and punctuation do not matter. Items with fewer than ``least_words`` words, or a null
     text, cannot be told from ordinary text and match nothing; long items match by
-    passages. Repeated documents or items each match. The benchmark is worked through in
+    overlapping passages. Repeated documents or items each match. The benchmark is worked through in
     blocks of bounded size, each against all documents.
     """
     rows = documents_of(docs).select("id", "text")
