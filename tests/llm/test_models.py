@@ -31,6 +31,16 @@ def test_languages_of_held_out_documents(docs):
     assert share(found, F.col("lang") == F.col("lang_pred")) > 0.97
 
 
+def test_a_language_of_few_texts_in_many_copies_is_learnt(spark):
+    # Made-up languages: one has five texts in 1,000 copies each, the other 200 different ones.
+    few = spark.range(5000).selectExpr("id AS doc_id", "concat('zuk ozak kuzo zokku ', repeat('uzk ', int(id % 5))) AS text", "'few' AS lang")
+    many = spark.range(200).selectExpr("10000 + id AS doc_id", "concat('mile alem lima elami ', repeat('mel ', int(id))) AS text", "'many' AS lang")
+    docs = few.unionByName(many)
+    found = language.identify(docs, language.train(docs, per_language=10)).join(docs.select("doc_id", "lang"), "doc_id")
+    assert share(found, F.col("lang") == F.col("lang_pred")) == 1
+    assert language.train(few, per_language=10).languages == ("few",)
+
+
 def test_quality_follows_the_labels_it_never_saw(docs, labels):
     found = quality_model.score(docs, quality_model.train(docs)).withColumnRenamed("quality", "found").join(labels, "doc_id")
     assert share(found.where("quality = 1"), F.col("kept")) > 0.97

@@ -93,9 +93,9 @@ def fit_temperature(logits: np.ndarray, y: np.ndarray) -> float:
 def train(docs: DataFrame, usable: Column | None = None, per_language: int = 400) -> LanguageModel:
     """Learns from the text and non-null ``lang`` of ``docs`` where ``usable`` holds.
 
-    ``per_language`` bounds the rows of each language that the weights are fitted on
-    (chosen by a hash of the text, so they do not depend on the order of rows). Without
-    any labelled text the model has no languages.
+    ``per_language`` bounds the different texts of each language that the weights are fitted
+    on (chosen by a hash of the text, so they do not depend on the order of rows, nor on how
+    often a text occurs). Without any labelled text the model has no languages.
     """
     lang = F.col("lang").cast("string")
     rows = docs.where((usable if usable is not None else F.lit(True)) & lang.isNotNull() & F.col("text").isNotNull())
@@ -124,15 +124,16 @@ def train(docs: DataFrame, usable: Column | None = None, per_language: int = 400
 
     # The chosen hashes first, so that only the sample's texts are ever moved.
     hashed = rows.withColumn("h", F.xxhash64("text"))
-    languages = tuple(sorted(r.lang for r in rows.select("lang").distinct().toLocalIterator()))
+    texts = hashed.select("lang", "h").distinct().groupBy("lang").agg(F.count("*").alias("texts"))
+    share = {r.lang: min(1.0, 1.3 * per_language / r.texts) for r in texts.toLocalIterator()}
+    languages = tuple(sorted(share))
     if not languages:
         return LanguageModel((), idf, np.zeros((BUCKETS, 0)), 1.0)
-    limits = hashed.groupBy("lang").agg(F.count("*").alias("rows")).withColumn("share", F.lit(1.3 * per_language) / F.col("rows"))
-    share = {r.lang: min(1.0, r.share) for r in limits.toLocalIterator()}
     below = F.lit(False)
     for name, part in share.items():
         below = below | ((F.col("lang") == name) & (F.pmod(F.col("h"), F.lit(1_000_003)) <= int(part * 1_000_003)))
-    sample = sorted(hashed.where(below).mapInArrow(features, "lang string, h long, at array<int>, n array<int>").toLocalIterator(), key=lambda r: (r.lang, r.h))
+    chosen = hashed.where(below).groupBy("lang", "h").agg(F.min("text").alias("text"))
+    sample = sorted(chosen.mapInArrow(features, "lang string, h long, at array<int>, n array<int>").toLocalIterator(), key=lambda r: (r.lang, r.h))
     kept = [r for _, own in groupby(sample, key=lambda r: r.lang) for r in islice(own, per_language)]
     x, y = np.zeros((len(kept), BUCKETS)), np.array([languages.index(r.lang) for r in kept])
     for k, r in enumerate(kept):
