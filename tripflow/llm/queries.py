@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.llm import (byte_bpe, decontaminate, language, near_duplicates, passage_dedup, pii, quality_model,
+from tripflow.llm import (byte_bpe, decontaminate, language, line_dedup, near_duplicates, passage_dedup, pii, quality_model,
                           quality_rules, suffix_dedup, toxicity)
+from tripflow.session import fresh_path
 from tripflow.sources.tables import read_table
 
 
@@ -60,3 +61,9 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their two-word shingles."""
     found = near_duplicates.link(read_table(spark, folder, "documents"), width=2)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document an earlier one has."""
+    docs = read_table(spark, folder, "documents")
+    return line_dedup.LineIndex(spark, fresh_path(spark, "line-index")).add(docs).clean(docs).drop("kept")
