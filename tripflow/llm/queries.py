@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.llm import (byte_bpe, decontaminate, language, line_dedup, near_duplicates, passage_dedup, pii, quality_model,
-                          quality_rules, suffix_dedup, toxicity)
+                          quality_rules, ranked_search, suffix_dedup, toxicity)
 from tripflow.session import fresh_path
 from tripflow.sources.tables import read_table
 
@@ -67,3 +67,8 @@ def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines of every document an earlier one has."""
     docs = read_table(spark, folder, "documents")
     return line_dedup.LineIndex(spark, fresh_path(spark, "line-index")).add(docs).clean(docs).drop("kept")
+
+
+def ranked_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search.search(ranked_search.index(read_table(spark, folder, "documents")), read_table(spark, folder, "benchmark"))
