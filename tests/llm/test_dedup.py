@@ -80,3 +80,13 @@ def test_odd_rows_are_each_returned(spark, odd_rows):
         kept[r.text] += 1
     assert kept["word " * 20_000] == kept["é漢字 😀 x"] == kept["one two three"] == 1
     assert near_duplicates.one_of_each(docs).columns == docs.columns
+
+
+def test_regular_long_words_are_told_apart(spark):
+    """Two words of 2,048 letters, of a kind whose polynomial hashes are equal."""
+    bits = [bin(k).count("1") % 2 for k in range(2048)]
+    a, b = ("".join("xy"[bit ^ flip] for bit in bits) for flip in (0, 1))
+    tail = " ".join(f"w{k}" for k in range(12))
+    docs = table(spark, [(1, f"{a} {tail}"), (2, f"{b} {tail}"), (3, a), (4, b)])
+    assert {r.n_removed for r in passage_dedup.remove_repeats(docs).collect()} == {0}
+    assert {r.doc_id: r.component_id for r in near_duplicates.link(docs, width=13).collect()} == {k: k for k in range(1, 5)}

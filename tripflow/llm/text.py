@@ -7,6 +7,7 @@ of bounded size: one numpy pass over the bytes of many documents at once.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 NULL_IDS = 2**62
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 2000
+LONG_WORD = 256
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 PLAIN = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
@@ -136,8 +138,16 @@ class Words:
         self.first = np.searchsorted(self.start, self.bounds)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        return mix(PrefixHash(self.data).slices(self.start, self.end) + (self.end - self.start).astype(np.uint64))
+        """A 64-bit hash of each word.
+
+        Polynomial hashes of long regular words can be equal, so long words get another one.
+        """
+        size = self.end - self.start
+        out = mix(PrefixHash(self.data).slices(self.start, self.end) + size.astype(np.uint64))
+        for k in np.flatnonzero(size >= LONG_WORD):
+            word = self.data[self.start[k]:self.end[k]].tobytes()
+            out[k] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+        return out
 
     def documents(self) -> np.ndarray:
         """The document each word stands in, by its place in the column."""
