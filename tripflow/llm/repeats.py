@@ -22,7 +22,7 @@ from tripflow.session import configure, fresh_path
 # A place is a position and, in the low bits, part of the text's fingerprint, which tells
 # rows apart that repeat a doc_id with another text.
 VERSION_BITS = 22
-ROWS_AT_ONCE = 60_000
+WINDOWS_AT_ONCE = 200_000
 
 
 @dataclass(frozen=True)
@@ -130,17 +130,23 @@ def repeated(docs: DataFrame, kind: Sequence) -> DataFrame:
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Tables of about ROWS_AT_ONCE rows that end where a group ends."""
+    """Tables of about WINDOWS_AT_ONCE windows, or of one larger group, that end where a group ends."""
     held: list[pa.RecordBatch] = []
+    windows, last = 0, None
     for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= ROWS_AT_ONCE:
-            table = pa.Table.from_batches(held)
-            groups = np.asarray(table.column("group"))
-            end = int(np.searchsorted(groups, groups[-1]))
-            if end:
-                yield table.slice(0, end)
-                held = table.slice(end).to_batches()
+        groups, total = np.asarray(batch.column("group")), np.append(0, np.cumsum(batch.column("n")))
+        cuts = np.flatnonzero(np.append(last != groups[:1], groups[1:] != groups[:-1]))
+        start = 0
+        while windows + total[-1] - total[start] > WINDOWS_AT_ONCE:
+            open_ = cuts[cuts >= start + (not held)]
+            if not len(open_):
+                break
+            fitting = open_[windows + total[open_] - total[start] <= WINDOWS_AT_ONCE]
+            end = int(fitting[-1] if len(fitting) else open_[0])
+            yield pa.Table.from_batches([*held, batch.slice(start, end - start)])
+            held, windows, start = [], 0, end
+        held.append(batch.slice(start))
+        windows, last = windows + int(total[-1] - total[start]), groups[-1:]
     if held:
         yield pa.Table.from_batches(held)
 

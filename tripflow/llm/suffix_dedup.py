@@ -80,7 +80,7 @@ def earliest(data: np.ndarray, starts: np.ndarray, rank: np.ndarray) -> np.ndarr
     order = suffixes.sort(starts)
     a, b = starts[order[:-1]], starts[order[1:]]
     same = suffixes.common(a, b) == WIDTH
-    for k in np.array_split(np.flatnonzero(same), same.sum() // 100_000 + 1):  # hashes can collide, bytes cannot
+    for k in np.array_split(np.flatnonzero(same), same.sum() // 5_000 + 1):  # hashes can collide, bytes cannot
         same[k] = (data[a[k, None] + np.arange(WIDTH)] == data[b[k, None] + np.arange(WIDTH)]).all(1)
     new = np.append(True, ~same)
     least = np.minimum.reduceat(rank[order], np.flatnonzero(new))
