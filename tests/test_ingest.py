@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripflow.operators.merge import merge_insert_only
-from tripflow.plans import ingest
+from tripflow.plans import ingest, loads
 from tripflow.schemas import YELLOW_COLUMNS
 from tripflow.sources import files
 from tripflow.sources.landed import read_numbered_lines
@@ -226,3 +226,44 @@ def test_unchunked_month_files_load(spark, landing):
     assert ingest.load_month(spark, landing, "yellow", "2021-03", master) == 2
     got = ingest.read_master(spark, master, "yellow").collect()
     assert {r.filename for r in got} == {"yellow_tripdata_2021-03.csv"}
+
+
+def test_runs_are_logged_and_a_rerun_adds_nothing(spark, landing):
+    root = tempfile.mkdtemp(prefix="runs-")
+    trip = line()
+    write(landing, "yellow_tripdata_2019-01_000.csv", [trip, trip, line(fare="bad"), line(pu="3")])
+    write(landing, "yellow_tripdata_2019-02.csv", [line(fare="11.5"), line(pu="4", extra_fields=",,"), "1,2"], compress=True)
+    places = {"yellow": f"{root}/yellow", "green": f"{root}/green"}, f"{root}/bad", f"{root}/log"
+    found = [tuple(r) for r in loads.load_runs(spark, landing, *places).orderBy("load_month").collect()]
+    assert found == [("yellow", "2019-01", 4, 1, 0, 3, 3), ("yellow", "2019-02", 3, 1, 1, 1, 4)]
+    again = [tuple(r) for r in loads.load_runs(spark, landing, *places, months=["2019-02"]).collect()]
+    assert again == [("yellow", "2019-02", 3, 1, 2, 0, 4)]
+    assert spark.read.parquet(f"{root}/yellow").count() == 4 and spark.read.parquet(f"{root}/bad").count() == 2
+
+
+def test_judging_parses_in_one_scan(spark, landing):
+    write(landing, "yellow_tripdata_2019-01_000.csv", [line(), line(fare="bad")])
+    judged = loads.judged_lines(spark, f"{landing}/yellow*", "yellow")
+    assert [(r.line_no, r.reason) for r in loads.rejected_lines(judged).collect()] == [(3, "bad_value")]
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "FileScan text" not in plan
+
+
+def test_landing_tables_follow_the_folder(spark, landing):
+    tables = loads.LandingTables(spark, tempfile.mkdtemp(prefix="tables-") + "/t")
+
+    def state():
+        tables.sync(landing)
+        last = tables.register().agg(F.max("run")).first()[0]
+        files = {r.file_name[16:23]: (r.status, r.accepted_lines, r.rejected_lines) for r in tables.register().where(F.col("run") == last).collect()}
+        return files, sorted(r.fare_amount for r in tables.trips("yellow").collect()), tables.rejected().count()
+
+    assert state() == ({}, [], 0)
+    write(landing, "yellow_tripdata_2019-01.csv", [line(fare="1"), line(fare="bad")])
+    write(landing, "yellow_tripdata_2019-02.csv", [line(fare="2"), line(fare="2")])
+    assert state() == ({"2019-01": ("new", 1, 1), "2019-02": ("new", 2, 0)}, [1, 2, 2], 1)
+    write(landing, "yellow_tripdata_2019-01.csv", [line(fare="1"), line(fare="3"), line(fare="4")])
+    assert state() == ({"2019-01": ("changed", 3, 0), "2019-02": ("unchanged", 2, 0)}, [1, 2, 2, 3, 4], 0)
+    assert state() == ({"2019-01": ("unchanged", 3, 0), "2019-02": ("unchanged", 2, 0)}, [1, 2, 2, 3, 4], 0)
+    os.remove(f"{landing}/yellow_tripdata_2019-02.csv")
+    assert state() == ({"2019-01": ("unchanged", 3, 0)}, [1, 3, 4], 0)

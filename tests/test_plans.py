@@ -65,14 +65,14 @@ def test_message_plans_have_no_python(spark, tiny, name):
 def test_merge_reads_only_the_master_dates_the_source_touches(spark, tiny):
     from pyspark.sql import functions as F
 
-    from tripflow.operators.merge import new_rows, prune_to_source
+    from tripflow.operators.merge import new_rows, source_partitions
 
     trips = jobs.with_fingerprint_binary(jobs.table(spark, tiny, "yellow_trips")).withColumn(
         "pickup_date", F.to_date("tpep_pickup_datetime"))
     path = tempfile.mkdtemp(prefix="master-") + "/m"
     trips.write.partitionBy("pickup_date").parquet(path)
     source = trips.where(F.col("filename").like("yellow_tripdata_2020-01%"))
-    target = prune_to_source(source, spark.read.parquet(path), ["pickup_date"])
+    target = spark.read.parquet(path).where(source_partitions(source, ["pickup_date"]))
     p = plan(new_rows(source, target, "unique_row_id", ["pickup_date"]))
     assert "PartitionFilters: [pickup_date" in p and "INSET" in p
 

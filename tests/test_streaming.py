@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripflow.__main__ import main
-from tripflow.session import configure
+from tripflow.session import configure, fresh_path
 from tripflow.streaming import messages, sessions
-from tripflow.streaming.sink import read_upserted, upsert_writer
-from tripflow.streaming.stream import TOPIC_SCHEMA, Topic, publish_messages, read_sessions, run_until_drained, \
-    start_session_stream
+from tripflow.streaming.sink import bases, compact, read_upserted, upsert_writer
+from tripflow.streaming.stream import TOPIC_SCHEMA, Topic, close_open_sessions, publish_messages, read_sessions, \
+    run_until_drained, start_session_stream
 
 
 def payload(dropoff, pu=1, do=2, **extra):
@@ -174,3 +174,39 @@ def test_state_store_choice_is_left_to_an_explicit_setting(spark):
             spark.conf.set(key, before)
         else:
             spark.conf.unset(key)
+
+
+def test_compacted_table_reads_the_same_and_ignores_replays(spark):
+    path = fresh_path(spark, "sink")
+    write = upsert_writer(path, ["k"])
+    batches = [[(1, "a"), (2, "b")], [(1, "c")], [(3, "d")], [(2, "e")]]
+    for i, rows in enumerate(batches[:3]):
+        write(spark.createDataFrame(rows, "k int, v string"), i)
+    compact(spark, path, ["k"])
+    compact(spark, path, ["k"])
+    assert len(bases(spark, path).entries()) == 1
+    write(spark.createDataFrame(batches[2], "k int, v string"), 2)
+    assert sorted(tuple(r) for r in read_upserted(spark, path, ["k"]).collect()) == [(1, "c"), (2, "b"), (3, "d")]
+    write(spark.createDataFrame(batches[3], "k int, v string"), 3)
+    compact(spark, path, ["k"])
+    assert sorted(tuple(r) for r in read_upserted(spark, path, ["k"]).collect()) == [(1, "c"), (2, "e"), (3, "d")]
+
+
+def test_a_job_closes_its_last_sessions_and_may_resume(spark):
+    # Made-up trips: a session that goes on after the job had ended once, and a trip without a route.
+    root = fresh_path(spark, "ending")
+    topic = Topic(path=f"{root}/topic", files_per_batch=None)
+    at = "2019-10-01 10:{:02d}:00"
+
+    def run(*minutes):
+        rows = [json.dumps({"lpep_dropoff_datetime": at.format(m), "PULocationID": 1, "DOLocationID": 2}) for m in minutes]
+        rows.append(json.dumps({"lpep_dropoff_datetime": at.format(minutes[0]), "PULocationID": 1, "DOLocationID": None}))
+        publish_messages(spark.createDataFrame([(r,) for r in rows], "message string"), topic)
+        run_until_drained(start_session_stream(spark, topic, f"{root}/sessions", f"{root}/bad", f"{root}/state", whole_routes=True))
+        close_open_sessions(spark, f"{root}/sessions", f"{root}/state")
+        return sorted((r.trip_count, r.window_start.minute, r.window_end.minute) for r in read_sessions(spark, f"{root}/sessions").collect())
+
+    assert run(0, 3) == [(2, 0, 8)]
+    assert run(7, 30) == [(1, 30, 35), (3, 0, 12)]
+    assert run(33, 34) == [(3, 0, 12), (3, 30, 39)]
+    assert [r.reason for r in spark.read.parquet(f"{root}/bad").collect()] == ["no_route"] * 3

@@ -21,7 +21,8 @@ from tripflow.plans import jobs as plan_jobs
 from tripflow.plans.ingest import backfill, load_month
 from tripflow.session import configure
 from tripflow.streaming import jobs as message_jobs
-from tripflow.streaming.stream import Topic, run_until_drained, start_session_stream
+from tripflow.streaming.sink import compact
+from tripflow.streaming.stream import SESSION_KEYS, SESSION_SCHEMA, Topic, close_open_sessions, run_until_drained, start_session_stream
 
 
 def available() -> dict:
@@ -65,6 +66,8 @@ def stream_sessions(argv: list[str]) -> int:
         spark.streams.awaitAnyTermination()
     else:
         run_until_drained(queries)
+        close_open_sessions(spark, f"{a.sink}/sessions", f"{a.sink}/checkpoint")
+        compact(spark, f"{a.sink}/sessions", SESSION_KEYS, SESSION_SCHEMA)
     return 0
 
 

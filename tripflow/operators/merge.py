@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.session import checkpointed
@@ -38,33 +38,30 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 PRUNE_VALUE_LIMIT = 10_000
 
 
-def prune_to_source(source: DataFrame, target: DataFrame, partition_by: Sequence[str],
-                    limit: int = PRUNE_VALUE_LIMIT) -> DataFrame:
-    """The target restricted to the partition values present in the source.
+def source_partitions(source: DataFrame, partition_by: Sequence[str], limit: int = PRUNE_VALUE_LIMIT) -> Column:
+    """A filter for the partition values present in the source.
 
     The distinct values (pickup dates of one load: a few dozen) are listed on
     the Spark driver only when there are at most ``limit`` of them; the filter then
     prunes target partitions at planning time, so a monthly load reads the
     master's matching dates instead of its whole history. Beyond the limit
-    the target is left whole.
+    it lets everything through.
     """
     values = source.select(*partition_by).distinct().limit(limit + 1).collect()
     if len(values) > limit:
-        return target
+        return F.lit(True)
     if len(partition_by) == 1:
         c = partition_by[0]
         present = [row[c] for row in values if row[c] is not None]
         cond = F.col(c).isin(present)
-        if len(present) < len(values):
-            cond = cond | F.col(c).isNull()
-        return target.where(cond)
+        return cond | F.col(c).isNull() if len(present) < len(values) else cond
     cond = F.lit(False)
     for row in values:
         match = F.lit(True)
         for c in partition_by:
             match = match & (F.col(c).isNull() if row[c] is None else F.col(c) == F.lit(row[c]))
         cond = cond | match
-    return target.where(cond)
+    return cond
 
 
 def ensure_path_table(source: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -80,31 +77,34 @@ def ensure_path_table(source: DataFrame, path: str, partition_by: Sequence[str]
     writer.parquet(path)
 
 
-def merge_insert_only(spark: SparkSession, source: DataFrame, target_path: str,
-                      key: str | Sequence[str], partition_by: Sequence[str] = ()) -> int:
+def merge_insert_only(spark: SparkSession, source: DataFrame, target_path: str, key: str | Sequence[str],
+                      partition_by: Sequence[str] = (), stored: bool = False) -> int:
     """Appends to the Parquet table at ``target_path`` every source row whose key is
     absent there; never updates. Creates the (empty) table when absent.
     Returns the number of rows appended, so a rerun of the same source
     appends 0.
 
-    The new rows are computed against the target as it was before the run and
-    checkpointed before the append, so the write never reads its own output,
-    and a source that fails while being evaluated appends nothing.
+    The source is stored once, unless ``stored`` says that it comes from stored rows; the
+    new rows go straight from it into the target, whose files are listed before the write. A source
+    that fails while being evaluated appends nothing. Rows with one key share a file, so
+    an interrupted write leaves no key half loaded.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     ensure_path_table(source, target_path, partition_by)
-    target = spark.read.schema(source.schema).parquet(target_path)
-    if partition_by:
+    if not stored:
         source = checkpointed(source)
-        target = prune_to_source(source, target, partition_by)
-    fresh = checkpointed(new_rows(source, target, key, partition_by))
-    n = fresh.count()
-    if n:
-        if partition_by:
-            keys = [key] if isinstance(key, str) else list(key)
-            # Range-partitioned on (partition columns, key): each partition value lands
-            # in few tasks (few files), while a hot value is still split by key ranges.
-            laid = fresh.repartitionByRange(*partition_by, *keys)
-            laid.write.mode("append").partitionBy(*partition_by).parquet(target_path)
-        else:
-            fresh.write.mode("append").parquet(target_path)
-    return n
+    touched = source_partitions(source, partition_by) if partition_by else F.lit(True)
+
+    def target() -> DataFrame:
+        return spark.read.schema(source.schema).parquet(target_path).where(touched)
+
+    before = target()
+    size = before.count()
+    fresh = new_rows(source, before, keys, partition_by)
+    if partition_by:
+        # Range-partitioned on (partition columns, key): each partition value lands
+        # in few tasks (few files), while a hot value is still split by key ranges.
+        fresh.repartitionByRange(*partition_by, *keys).write.mode("append").partitionBy(*partition_by).parquet(target_path)
+    else:
+        fresh.repartition(*keys).write.mode("append").parquet(target_path)
+    return target().count() - size

@@ -27,9 +27,11 @@ from pyspark.sql import types as T
 from tripflow.functions import fingerprint_binary, fingerprint_hex
 from tripflow.operators.lookup import maybe_broadcast
 from tripflow.operators.merge import ensure_path_table, merge_insert_only
+from tripflow.plans.loads import (QUARANTINE_SCHEMA, REJECTED, earliest_month_rows, file_month, judged_lines,
+                                  month_files, months_between, rejected_lines)
 from tripflow.schemas import COLUMNS, DROPOFF, PICKUP, trip_schema
 from tripflow.session import checkpointed, configure
-from tripflow.sources.landed import bind_fields, data_lines, has_files, read_numbered_lines, service_of
+from tripflow.sources.landed import bind_fields, data_lines, has_files, read_numbered_lines
 from tripflow.sources.tables import ensure_table, with_comments
 
 # Masters are partitioned by pickup time: the decimal master by date, the float
@@ -51,11 +53,6 @@ class MalformedLine(RuntimeError):
     """A landed line does not fit its service's columns."""
 
 
-def file_month(file_name):
-    """The ``yyyy-MM`` in a landed file name."""
-    return F.regexp_extract(file_name, r"_([0-9]{4}-[0-9]{2})(_[0-9]+)?\.csv", 1)
-
-
 def read_landed(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Lines of landed files without their header: ``file_name`` and ``line``.
 
@@ -112,11 +109,6 @@ def with_master_key(rows: DataFrame, service: str, profile: str) -> DataFrame:
                        *COLUMNS[service], _partition_value(p, profile).alias(partition_column(profile)))
 
 
-def _month_paths(root: str, service: str, month: str) -> str:
-    """Files of one service-month, chunked (``_000.csv``) or not (``.csv``), gzip or plain."""
-    return f"{root.rstrip('/')}/{service}_tripdata_{month}" + "{_*,.csv*}"
-
-
 def load_month(spark: SparkSession, root: str, service: str, month: str, master_path: str,
                profile: str = "float") -> int:
     """Loads one service-month of landed files under ``root`` into the master table.
@@ -126,10 +118,11 @@ def load_month(spark: SparkSession, root: str, service: str, month: str, master_
     the month and leaves the master unchanged. Returns the rows appended.
     """
     parts = [partition_column(profile)]
-    if not has_files(spark, _month_paths(root, service, month)):
+    paths = month_files(root, service, [month])
+    if not has_files(spark, paths):
         ensure_path_table(_empty_master(spark, service, profile), master_path, parts)
         return 0
-    lines = read_landed(spark, _month_paths(root, service, month))
+    lines = read_landed(spark, paths)
     rows = strict_rows(lines, service, profile, allow_extra=(profile == "decimal"))
     keyed = with_master_key(rows, service, profile)
     try:
@@ -151,20 +144,11 @@ def _empty_master(spark: SparkSession, service: str, profile: str) -> DataFrame:
     return with_master_key(empty, service, profile)
 
 
-def _earliest_month_rows(keyed: DataFrame) -> DataFrame:
-    """For each fingerprint, the rows of the earliest month that has it.
-
-    The per-fingerprint minimum is a partially aggregated group-by; joining it
-    back is a shuffle join that adaptive execution splits when a fingerprint
-    is hot. No group is collected into one place.
-    """
-    first = keyed.groupBy("unique_row_id").agg(F.min("__month").alias("__first"))
-    return (keyed.join(first, "unique_row_id")
-            .where(F.col("__month") == F.col("__first")).drop("__first"))
-
-
-def _append(spark: SparkSession, rows: DataFrame, master_path: str, profile: str) -> int:
-    return merge_insert_only(spark, rows, master_path, "unique_row_id", [partition_column(profile)])
+def _append_months(spark: SparkSession, accepted: DataFrame, service: str, master_path: str, profile: str) -> int:
+    """Adds judged lines to a master as if month by month in calendar order."""
+    keyed = with_master_key(accepted, service, profile).withColumn("load_month", file_month(F.col("filename")))
+    fresh = earliest_month_rows(keyed).drop("load_month")
+    return merge_insert_only(spark, fresh, master_path, "unique_row_id", [partition_column(profile)], stored=True)
 
 
 def backfill(spark: SparkSession, root: str, service: str, first: str, last: str,
@@ -177,19 +161,11 @@ def backfill(spark: SparkSession, root: str, service: str, first: str, last: str
     earliest month carrying it go in; later months add none. Returns the rows
     appended; a rerun appends 0.
     """
-    pattern = f"{root.rstrip('/')}/{service}_tripdata_*"
-    if not has_files(spark, pattern):
-        ensure_path_table(_empty_master(spark, service, profile), master_path, [partition_column(profile)])
-        return 0
-    lines = read_landed(spark, pattern)
-    lines = lines.withColumn("__month", file_month(F.col("file_name")))
-    lines = lines.where(F.col("__month").between(first, last))
-    bound = bind_fields(lines, service, profile, keep=("file_name", "line", "__month"))
-    fatal = ["missing_fields", "bad_value"] + ([] if profile == "decimal" else ["extra_fields"])
-    failed = (bound.where(F.col("reason").isin(*fatal)).select("__month").distinct())
-    good = bound.join(maybe_broadcast(failed), "__month", "left_anti")
-    keyed = with_master_key(good, service, profile).withColumn("__month", file_month(F.col("filename")))
-    return _append(spark, _earliest_month_rows(keyed).drop("__month"), master_path, profile)
+    fatal = [*REJECTED, *([] if profile == "decimal" else ["extra_fields"])]
+    judged = judged_lines(spark, month_files(root, service, months_between(first, last)), service, profile, fatal)
+    failed = judged.where("verdict = 'rejected'").select("load_month").distinct()
+    good = judged.where("verdict = 'accepted'").join(maybe_broadcast(failed), "load_month", "left_anti")
+    return _append_months(spark, good, service, master_path, profile)
 
 
 def quarantine_load(spark: SparkSession, root: str, masters: Mapping[str, str],
@@ -204,38 +180,12 @@ def quarantine_load(spark: SparkSession, root: str, masters: Mapping[str, str],
     are loaded as if month by month in calendar order into
     ``masters[service]`` with the float profile's fingerprint and
     insert-only rules. Returns the quarantine table read back.
-
-    Accepted lines need no line numbers, so they take one plain scan of their
-    service's files. Only the rejected lines are numbered: the numbering's
-    per-split counts come from a second, parse-free scan, and the filter on
-    the reason runs before the join, so few rows meet it.
     """
-    root = root.rstrip("/")
-    bad_reasons = ["missing_fields", "bad_value"]
-    present = [s for s in masters if has_files(spark, f"{root}/{s}_tripdata_*")]
+    rejected = spark.createDataFrame([], QUARANTINE_SCHEMA)
     for service, master_path in masters.items():
-        if service not in present:
-            ensure_path_table(_empty_master(spark, service, "float"), master_path, [partition_column("float")])
-            continue
-        lines = read_landed(spark, f"{root}/{service}_tripdata_*").withColumn(
-            "__month", file_month(F.col("file_name")))
-        bound = bind_fields(lines, service, "float", keep=("file_name", "line", "__month"))
-        good = bound.where(~F.col("reason").isin(*bad_reasons) | F.col("reason").isNull())
-        keyed = with_master_key(good, service, "float").withColumn("__month", file_month(F.col("filename")))
-        _append(spark, _earliest_month_rows(keyed).drop("__month"), master_path, "float")
-    schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
-                           T.StructField("reason", T.StringType()), T.StructField("line", T.StringType())])
-    rejected = spark.createDataFrame([], schema)
-    if not present:
-        rejected.write.mode("overwrite").parquet(quarantine_path)
-        return spark.read.parquet(quarantine_path)
-    numbered = read_numbered_lines(spark, [f"{root}/{s}_tripdata_*" for s in present])
-    numbered = numbered.where(F.col("line_no") > 1)
-    for service in present:
-        mine = numbered.where(service_of(F.col("file_name")) == service)
-        bad = (bind_fields(mine, service, "float").where(F.col("reason").isin(*bad_reasons))
-               .select("file_name", "line_no", "reason", "line"))
-        rejected = rejected.unionByName(bad)
+        judged = judged_lines(spark, month_files(root, service), service)
+        _append_months(spark, judged.where("verdict = 'accepted'"), service, master_path, "float")
+        rejected = rejected.unionByName(rejected_lines(judged))
     rejected.write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(quarantine_path)
 

@@ -57,8 +57,10 @@ MESSAGE_QUARANTINE_SQL = f"""SELECT msg_offset, reason, payload FROM (
          WHEN ({_EVENT}) IS NULL THEN 'bad_event_time' END AS reason
   FROM trip_messages) WHERE reason IS NOT NULL"""
 
-ROUTE_SESSIONS_SQL = f"""WITH v AS (SELECT PULocationID AS pu, DOLocationID AS do_, event_time AS et
-    FROM ({DECODED_SQL}) WHERE event_time IS NOT NULL),
+
+def sessions_sql(events: str) -> str:
+    """Sessions of ``events``, SQL that gives pu, do_ and et, the event time."""
+    return f"""WITH v AS ({events}),
 e AS (SELECT *, CASE WHEN lag(et) OVER w IS NULL OR et - lag(et) OVER w > INTERVAL 5 MINUTE
         THEN 1 ELSE 0 END AS s
       FROM v WINDOW w AS (PARTITION BY pu, do_ ORDER BY et)),
@@ -67,6 +69,10 @@ SELECT pu AS pu_location_id, do_ AS do_location_id, count(*) AS trip_count, min(
   max(et) + INTERVAL 5 MINUTE AS window_end
 FROM g GROUP BY pu, do_, sid"""
 
+
+ROUTE_SESSIONS_SQL = sessions_sql(f"""SELECT PULocationID AS pu, DOLocationID AS do_, event_time AS et
+    FROM ({DECODED_SQL}) WHERE event_time IS NOT NULL""")
+
 LONGEST_SESSIONS_SQL = f"""SELECT pu_location_id, do_location_id, window_start, window_end, trip_count,
   epoch(window_end - window_start) / 60.0 AS duration_minutes
 FROM ({ROUTE_SESSIONS_SQL})
@@ -98,3 +104,7 @@ TRIPS_TO_MESSAGES_SQL = f"""SELECT CAST(json_object(
 FROM green_trips"""
 
 TRIP_MESSAGE_PUBLISH_SQL = TRIPS_TO_MESSAGES_SQL
+
+GREEN_TRIP_SESSION_SQL = sessions_sql(f"""SELECT * FROM (SELECT TRY_CAST({_int_text('PULocationID')} AS INTEGER) AS pu,
+    TRY_CAST({_int_text('DOLocationID')} AS INTEGER) AS do_, date_trunc('second', lpep_dropoff_datetime AT TIME ZONE 'UTC') AS et FROM green_trips)
+  WHERE pu IS NOT NULL AND do_ IS NOT NULL AND et IS NOT NULL""")

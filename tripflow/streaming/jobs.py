@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tripflow.session import fresh_path
 from tripflow.sources.tables import read_table
 from tripflow.streaming import messages, sessions
-from tripflow.streaming.stream import Topic, publish_messages
+from tripflow.streaming.stream import (Topic, close_open_sessions, in_order, publish_messages, read_sessions,
+                                       run_until_drained, start_session_stream)
 
 
 def trips_to_messages_job(spark: SparkSession, root: str) -> DataFrame:
@@ -43,3 +44,19 @@ def longest_sessions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def watermark_late_data_job(spark: SparkSession, root: str) -> DataFrame:
     return sessions.late_messages(messages.valid_trips(read_table(spark, root, "trip_messages")))
+
+
+def green_trip_session_job(spark: SparkSession, root: str) -> DataFrame:
+    """The whole streaming job over all green trips: their messages go to a fresh topic, oldest
+    dropoff first, and are counted per route and session as they arrive.
+
+    The stream stops after each half of the trips and resumes from its checkpoint. Messages without a
+    route or an event time go to the quarantine table. In the end every session is closed.
+    """
+    topic = Topic(path=fresh_path(spark, "green-trips-topic"), files_per_batch=None)
+    sink, quarantine, checkpoint = (fresh_path(spark, f"green-trips-{name}") for name in ("sessions", "quarantine", "checkpoint"))
+    for trips in in_order(read_table(spark, root, "green_trips"), "lpep_dropoff_datetime", 2):
+        publish_messages(messages.trips_to_messages(trips), topic)
+        run_until_drained(start_session_stream(spark, topic, sink, quarantine, checkpoint, whole_routes=True))
+    close_open_sessions(spark, sink, checkpoint)
+    return read_sessions(spark, sink)

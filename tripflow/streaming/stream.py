@@ -5,7 +5,9 @@ folder of message files read in order), decode, a watermark on the dropoff
 event time, ``session_window`` per route, and ``foreachBatch`` into the
 keyed sink. Undecodable messages go to a quarantine table by a second query
 on the same source, so the session stream never stops on them. Both queries
-checkpoint under the given folder and resume from it.
+checkpoint under the given folder and resume from it. A stream never knows that no message
+will follow, so its last sessions stay open; when a job ends, it reads them from the state
+that the stream has checkpointed.
 """
 
 from __future__ import annotations
@@ -17,12 +19,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tripflow.operators.merge import table_exists
 from tripflow.session import configure
+from tripflow.sources.runs import RunLog
 from tripflow.streaming.messages import decode_messages
 from tripflow.streaming.sessions import joined_sessions
-from tripflow.streaming.sink import read_upserted, upsert_writer
+from tripflow.streaming.sink import last_batch, read_upserted, upsert_writer
 
 SESSION_KEYS = ["pu_location_id", "do_location_id", "window_start"]
+SESSION_SCHEMA = T.StructType([
+    T.StructField("pu_location_id", T.IntegerType()),
+    T.StructField("do_location_id", T.IntegerType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("trip_count", T.LongType()),
+    T.StructField("window_end", T.TimestampType()),
+])
+QUARANTINE_SCHEMA = "msg_offset long, reason string, payload string"
 
 # Columns of a message in a file-backed topic.
 TOPIC_SCHEMA = T.StructType([
@@ -35,11 +47,11 @@ TOPIC_SCHEMA = T.StructType([
 @dataclass
 class Topic:
     """Where messages come from: a Kafka topic (``kafka`` options) or a folder of
-    Parquet message files read oldest first, ``files_per_batch`` per micro-batch."""
+    Parquet message files read oldest first, ``files_per_batch`` per micro-batch (None: all at hand)."""
 
     path: str | None = None
     kafka: dict | None = None
-    files_per_batch: int = 1
+    files_per_batch: int | None = 1
     offsets_per_batch: int | None = None
 
 
@@ -53,8 +65,10 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
         raw = reader.load()
         return raw.select(F.col("offset").alias("msg_offset"), F.col("timestamp").alias("sent_at"),
                           F.col("value").cast("string").alias("payload"))
-    return (spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", topic.files_per_batch)
-            .option("latestFirst", "false").parquet(topic.path))
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("latestFirst", "false")
+    if topic.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", topic.files_per_batch)
+    return reader.parquet(topic.path)
 
 
 def session_counts(trips: DataFrame, gap: str = "5 minutes", delay: str = "5 seconds") -> DataFrame:
@@ -88,10 +102,17 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def start_session_stream(spark: SparkSession, topic: Topic, sink_path: str, quarantine_path: str,
-                         checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Starts the session query and the quarantine query; returns both handles."""
+                         checkpoint: str, available_now: bool = True, whole_routes: bool = False) -> list[StreamingQuery]:
+    """Starts the session query and the quarantine query; returns both handles.
+
+    With ``whole_routes``, a message without a pickup or dropoff id is set aside as
+    'no_route'; otherwise a missing id is a value like any other.
+    """
     use_rocksdb_state(spark)
     decoded = decode_messages(read_topic(spark, topic))
+    if whole_routes:
+        lacking = F.when(F.col("PULocationID").isNull() | F.col("DOLocationID").isNull(), "no_route")
+        decoded = decoded.withColumn("reason", F.coalesce("reason", lacking))
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     sessions = (session_counts(decoded.where(F.col("reason").isNull()))
                 .writeStream.outputMode("append")
@@ -105,13 +126,45 @@ def start_session_stream(spark: SparkSession, topic: Topic, sink_path: str, quar
     return [sessions, rejected]
 
 
+def _open_sessions(spark: SparkSession, sink_path: str) -> RunLog:
+    """Sessions that were still open when a job ended, marked with its last batch."""
+    return RunLog(spark, f"{sink_path.rstrip('/')}-open")
+
+
+def close_open_sessions(spark: SparkSession, sink_path: str, checkpoint: str) -> None:
+    """Ends the job of a stopped stream: its open sessions count as closed from now on.
+
+    They come from the stream's checkpointed state, which stays as it is. So the stream can
+    resume; once it writes a session again, the ones closed here no longer count, as
+    they may have grown.
+    """
+    state = f"{checkpoint}/sessions"
+    if not table_exists(spark, f"{state}/state"):
+        return
+    last = spark.read.format("state-metadata").load(state).agg(F.max("maxBatchId")).first()[0]
+    rows = spark.read.format("statestore").load(state).select("value.*").select(
+        F.col("PULocationID").alias("pu_location_id"), F.col("DOLocationID").alias("do_location_id"),
+        F.col("session_window.start").alias("window_start"), F.col("count").alias("trip_count"),
+        F.col("session_window.end").alias("window_end"))
+    _open_sessions(spark, sink_path).add(last, rows=rows)
+
+
 def read_sessions(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The sessions that the stream has written.
+    """The sessions that the stream has written, and those closed when its job ended.
 
     A message can be on time although its route's last session is already closed and
     written; the stream then writes a further session that overlaps it. Both are one here.
     """
-    return joined_sessions(read_upserted(spark, sink_path, SESSION_KEYS))
+    rows = read_upserted(spark, sink_path, SESSION_KEYS, SESSION_SCHEMA)
+    ended = _open_sessions(spark, sink_path).entries()[-1:]
+    if ended and (last_batch(spark, sink_path, SESSION_SCHEMA) or 0) <= ended[0].mark:
+        rows = rows.unionByName(_open_sessions(spark, sink_path).read("rows", SESSION_SCHEMA, ended))
+    return joined_sessions(rows)
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The messages that the stream has set aside: ``msg_offset``, ``reason`` and ``payload``."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
 
 
 def run_until_drained(queries: list[StreamingQuery]) -> None:
@@ -154,3 +207,11 @@ def publish_messages(messages: DataFrame, topic: Topic) -> None:
         F.current_timestamp().alias("sent_at"),
         F.col("message").alias("payload"))
     numbered.write.mode("append").parquet(topic.path)
+
+
+def in_order(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
+    """The rows in ``parts`` consecutive ranges of ``time``, for publishing them oldest first; null times come first."""
+    seconds = F.coalesce(F.unix_seconds(time), F.lit(-(2**62)))
+    edges = rows.select(seconds.cast("double").alias("t")).approxQuantile("t", [k / parts for k in range(1, parts)], 0.01)
+    bounds = [float("-inf"), *edges, float("inf")]
+    return [rows.where((seconds >= low) & (seconds < high)) for low, high in zip(bounds, bounds[1:], strict=False)]
