@@ -46,11 +46,11 @@ def test_each_partition_file_holds_one_date(spark, tiny):
 
 
 def test_publish_reports_every_object(spark, tiny):
-    raw = {n: jobs.table(spark, tiny, n) for n in ("green_trips", "yellow_trips", "fhv_trips", "zone_lookup")}
+    sources = jobs.landed_sources(tiny)
     first = {r.object_name: (r.kind, r.namespace, r.row_count)
-             for r in publish_models(spark, raw, "pub_core", "pub_staging").collect()}
+             for r in publish_models(spark, sources, "pub_core", "pub_staging").collect()}
     again = {r.object_name: (r.kind, r.namespace, r.row_count)
-             for r in publish_models(spark, raw, "pub_core", "pub_staging").collect()}
+             for r in publish_models(spark, sources, "pub_core", "pub_staging").collect()}
     assert first == again and len(first) == 10
     assert first["fact_trips"] == ("table", "pub_core", jobs.trip_fact_job(spark, tiny).count())
     assert first["stg_green_tripdata"][:2] == ("view", "pub_staging")

@@ -2,7 +2,7 @@
 
 Runs one job over the folder of landed tables and writes its result as
 Parquet to OUTPUT (replacing it). ``--list`` prints the job names. The job
-``quality_report`` exits with 1 after writing when an error-level check fails.
+``quality_report`` and ``checked_publish`` exit with 1 after writing when an error-level check fails.
 
 ``python -m tripflow load SERVICE LANDED MASTER FIRST [LAST]`` loads landed monthly
 files into a master table, and ``python -m tripflow sessions TOPIC SINK`` runs the
@@ -100,6 +100,11 @@ def main(argv: list[str] | None = None) -> int:
         except QualityError as failed:
             print(failed, file=sys.stderr)
             return 1
+    if args.job == "checked_publish":
+        failed = [r.object_name for r in spark.read.parquet(args.output).where("errors > 0").collect()]
+        if failed:
+            print(f"error-level checks failed: {', '.join(sorted(failed))}", file=sys.stderr)
+            return 1
     return 0
 
 

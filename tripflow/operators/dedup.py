@@ -20,7 +20,7 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | N
     rows is cut to one row per map task before it moves.
     """
     keys = list(keys)
-    rest = list(order_by) if order_by is not None else [c for c in df.columns if c not in keys]
+    rest = [c for c in (df.columns if order_by is None else order_by) if c not in keys]
     if not rest:
         return df.dropDuplicates(keys)
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in rest])

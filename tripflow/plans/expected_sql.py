@@ -316,3 +316,46 @@ PUBLISH_MODELS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS object_name, '{kind}' AS kind, '{ns}' AS namespace, "
     f"CAST((SELECT count(*) FROM ({sql})) AS BIGINT) AS row_count"
     for name, kind, ns, sql in _PUBLISHED)
+
+# What each published object is built from, directly or not, where that has checks.
+_CHECKED_INPUTS = {
+    "fact_trips": "'stg_green_tripdata', 'stg_yellow_tripdata', 'dim_zones'",
+    "dm_monthly_zone_revenue": "'stg_green_tripdata', 'stg_yellow_tripdata', 'dim_zones'",
+    "fct_taxi_trips_quarterly_revenue": "'stg_green_tripdata', 'stg_yellow_tripdata', 'dim_zones'",
+    "fct_taxi_trips_monthly_fare_p95": "'stg_green_tripdata', 'stg_yellow_tripdata', 'dim_zones'",
+    "dim_fhv_trips": "'dim_zones'",
+    "fct_fhv_monthly_zone_traveltime_p90": "'dim_zones'",
+}
+_HELD_BACK = " OR ".join(f"(object_name = '{name}' AND EXISTS (SELECT 1 FROM q WHERE status = 'error' AND model IN ({inputs})))"
+                         for name, inputs in _CHECKED_INPUTS.items())
+
+CHECKED_PUBLISH_SQL = f"""WITH q AS ({QUALITY_REPORT_SQL}),
+p AS (SELECT object_name, row_count, {_HELD_BACK} AS held FROM ({PUBLISH_MODELS_SQL}))
+SELECT object_name, CASE WHEN held THEN 'skipped' ELSE 'published' END AS status,
+  CASE WHEN held THEN 0 ELSE (SELECT count(*) FROM q WHERE model = object_name AND status = 'error') END AS errors,
+  CASE WHEN held THEN 0 ELSE (SELECT count(*) FROM q WHERE model = object_name AND status = 'warn') END AS warnings,
+  CASE WHEN NOT held THEN row_count END AS row_count
+FROM p"""
+
+_MONTH = "regexp_extract(filename, '_([0-9]{4}-[0-9]{2})', 1)"
+
+
+def _first_month_sql(service: str) -> str:
+    """Trips staged from the first load month that has their key."""
+    columns = GREEN_COLUMNS if service == "green" else YELLOW_COLUMNS
+    return stage_sql(service, f"(SELECT *, {_MONTH} AS load_month FROM {service}_trips)", ["load_month", *columns, "filename"])
+
+
+def _key_months_sql(service: str, pickup: str) -> str:
+    return (f"SELECT '{service.capitalize()}' AS service_type, md5(VendorID || '-' || coalesce({_text(pickup)} || '+00', "
+            f"'{NULL_KEY_MARKER}')) AS tripid, min({_MONTH}) AS load_month FROM {service}_trips WHERE VendorID IS NOT NULL GROUP BY 1, 2")
+
+
+REVENUE_MART_REFRESH_SQL = f"""WITH k AS ({_key_months_sql('green', 'lpep_pickup_datetime')}
+  UNION ALL {_key_months_sql('yellow', 'tpep_pickup_datetime')}),
+a AS (SELECT load_month, pickup_zone AS revenue_zone, date_trunc('month', pickup_datetime) AS revenue_month, service_type,
+    count(*) AS trips_added, sum(total_amount) AS amount_added
+  FROM ({trip_fact_sql(_first_month_sql('green'), _first_month_sql('yellow'))}) JOIN k USING (service_type, tripid) GROUP BY 1, 2, 3, 4)
+SELECT load_month, revenue_zone, revenue_month, service_type, trips_added, CAST(amount_added AS DECIMAL(38,9)) AS amount_added,
+  CAST(sum(trips_added) OVER w AS BIGINT) AS total_monthly_trips, CAST(sum(amount_added) OVER w AS DECIMAL(38,9)) AS revenue_monthly_total_amount
+FROM a WINDOW w AS (PARTITION BY revenue_zone, revenue_month, service_type ORDER BY load_month)"""

@@ -16,9 +16,12 @@ from tripflow.functions import fingerprint_binary, fingerprint_hex
 from tripflow.operators import checks
 from tripflow.operators.dedup import dedup_by_key
 from tripflow.plans import marts, models, profiling
+from tripflow.plans.loads import file_month
 from tripflow.plans.publish import ensure_namespace, publish_models
-from tripflow.session import fresh_path
-from tripflow.sources.tables import read_table, reload_table, table_from_query, write_partitioned
+from tripflow.plans.revenue_mart import RevenueMart
+from tripflow.plans.staging_views import STAGING_VIEWS
+from tripflow.session import fresh_path, stored
+from tripflow.sources.tables import read_table, reload_table, save_table, table_from_query, write_partitioned
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -155,8 +158,9 @@ DECLARED_CHECKS = [
 
 def quality_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     zones = zone_dimension_job(spark, root)
-    green = stage_green_job(spark, root)
-    yellow = stage_yellow_job(spark, root)
+    # Several checks read the staged trips; they are staged once.
+    green = stored(stage_green_job(spark, root), "staged-green")
+    yellow = stored(stage_yellow_job(spark, root), "staged-yellow")
     revenue = marts.monthly_zone_revenue(models.trip_fact(green, yellow, zones))
     return {"stg_green_tripdata": green, "stg_yellow_tripdata": yellow, "dim_zones": zones,
             "dm_monthly_zone_revenue": revenue}
@@ -203,6 +207,29 @@ def clustered_write_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def landed_sources(root: str) -> dict[str, str]:
+    """What SQL reads the landed tables under ``root`` from."""
+    return {name: f"parquet.`{root.rstrip('/')}/{name}.parquet`" for name in STAGING_VIEWS.values()}
+
+
 def publish_models_job(spark: SparkSession, root: str) -> DataFrame:
-    raw = {name: table(spark, root, name) for name in ("green_trips", "yellow_trips", "fhv_trips", "zone_lookup")}
-    return publish_models(spark, raw, target="trips_core", staging="trips_staging")
+    found = publish_models(spark, landed_sources(root), target="trips_core", staging="trips_staging")
+    return found.select("object_name", "kind", "namespace", "row_count")
+
+
+def checked_publish_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the models with their declared checks; what follows a failed one is held back."""
+    found = publish_models(spark, landed_sources(root), "trips_core_checked", "trips_staging_checked", DECLARED_CHECKS)
+    return found.select("object_name", "status", "errors", "warnings", "row_count")
+
+
+def revenue_mart_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """Brings the revenue mart up to date twice, first when the files up to 2019 have landed and then
+    when all have, publishes it and returns what each load month changed."""
+    mart = RevenueMart(spark, fresh_path(spark, "revenue-mart"))
+    trips = {service: table(spark, root, f"{service}_trips") for service in ("green", "yellow")}
+    zones = zone_dimension_job(spark, root)
+    mart.refresh({s: rows.where(file_month(F.col("filename")) < "2020") for s, rows in trips.items()}, zones)
+    mart.refresh(trips, zones)
+    save_table(mart.table(), f"{ensure_namespace(spark, WORK_NAMESPACE)}.dm_monthly_zone_revenue")
+    return mart.history()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,17 +45,19 @@ FHV_DIM_COLUMNS = [
 ]
 
 
-def stage_trips(raw: DataFrame, service: str) -> DataFrame:
+def stage_trips(raw: DataFrame, service: str, keep: Sequence[str] = (), order_by: Sequence[str] | None = None) -> DataFrame:
     """Staged yellow or green trips (21 columns).
 
     Drops null vendors, keeps one row per (VendorID, pickup time) and casts to
     the staged columns: ids and codes as bigint (null unless the text is an
     integer), money and distance as decimal(38,9), a payment code that
     defaults to 0 and its description. ``tripid`` hashes vendor and pickup.
-    Yellow trips get trip type 1 and an e-hail fee of 0.
+    Yellow trips get trip type 1 and an e-hail fee of 0. Of the rows with one key, the
+    first by ``order_by`` stays (default: by all other columns); ``keep`` names further columns to
+    pass on.
     """
     pickup, dropoff = PICKUP[service], DROPOFF[service]
-    kept = dedup_by_key(raw.where(F.col("VendorID").isNotNull()), ["VendorID", pickup])
+    kept = dedup_by_key(raw.where(F.col("VendorID").isNotNull()), ["VendorID", pickup], order_by)
     if service == "yellow":
         trip_type = F.lit(1).cast("long")
         ehail = F.lit(0).cast("decimal(38,9)")
@@ -83,6 +87,7 @@ def stage_trips(raw: DataFrame, service: str) -> DataFrame:
         to_decimal("total_amount").alias("total_amount"),
         code.alias("payment_type"),
         payment_description(code).alias("payment_type_description"),
+        *keep,
     )
 
 

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tripflow.operators.checks import Check, quality_report
 from tripflow.plans import marts, models
+from tripflow.plans.staging_views import STAGING_VIEWS, create_view
 from tripflow.session import configure, work_dir
 from tripflow.sources.tables import save_partitioned_table, save_table
 
-PUBLISHED_SCHEMA = T.StructType([
-    T.StructField("object_name", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("namespace", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-])
+PUBLISHED_SCHEMA = ("object_name string, kind string, namespace string, status string, errors long, warnings long, "
+                    "row_count long")
+
+# The tables in the order in which they are built: what each is built from, and how.
+TABLES = {
+    "fact_trips": (("stg_green_tripdata", "stg_yellow_tripdata", "dim_zones"), models.trip_fact),
+    "dim_fhv_trips": (("stg_fhv_tripdata", "dim_zones"), models.fhv_trip_dim),
+    "dm_monthly_zone_revenue": (("fact_trips",), marts.monthly_zone_revenue),
+    "fct_taxi_trips_quarterly_revenue": (("fact_trips",), marts.quarterly_revenue),
+    "fct_taxi_trips_monthly_fare_p95": (("fact_trips",), partial(marts.monthly_fare_percentiles, year=2020, month=4)),
+    "fct_fhv_monthly_zone_traveltime_p90": (("dim_fhv_trips",), marts.route_travel_time_p90),
+}
 
 
 def ensure_namespace(spark: SparkSession, name: str) -> str:
@@ -25,55 +34,45 @@ def ensure_namespace(spark: SparkSession, name: str) -> str:
     return name
 
 
-def _view_name(namespace: str | None, name: str) -> str:
-    return f"{namespace}_{name}" if namespace else name
-
-
-def publish_models(spark: SparkSession, raw: dict[str, DataFrame], target: str,
-                   staging: str | None = None) -> DataFrame:
+def publish_models(spark: SparkSession, sources: Mapping[str, str], target: str, staging: str | None = None,
+                   checks: Sequence[Check] = ()) -> DataFrame:
     """Builds and publishes the ten models, each from the published form of its inputs.
 
-    Staging models and the zone dimension become session views (their names
-    prefixed by the staging namespace when one is given, as session views have
-    no namespace); the fact, the for-hire dimension and the four marts become
-    managed tables in ``target``, replaced on every run. The fact is written
-    once and read back by the marts that use it. Returns one row per object
-    with its row count as published.
+    ``sources`` names what SQL reads each landed table from (see ``create_view``). Staged models and
+    the zone dimension become lasting views in ``staging`` (default: ``target``), the others
+    tables in ``target``; a rerun replaces them. ``checks`` run as soon as their model is built. If
+    an error-level check fails, everything that is built from that model, directly or not, is
+    skipped and stays as last published; the model itself and warnings hold nothing back.
+
+    Returns one row per object: object_name, kind, namespace, status ('published' or
+    'skipped'), the numbers of its failed error- and warn-level checks, and its row count (null if skipped).
     """
     configure(spark)
+    views = ensure_namespace(spark, staging or target)
     ensure_namespace(spark, target)
-    view_ns = staging or target
-    published: list[tuple[str, str, str]] = []
-
-    def view(name: str, df: DataFrame) -> DataFrame:
-        full = _view_name(staging, name)
-        df.createOrReplaceTempView(full)
-        published.append((name, "view", view_ns))
-        return spark.table(full)
-
-    def table(name: str, df: DataFrame) -> DataFrame:
-        published.append((name, "table", target))
-        return save_table(df, f"{target}.{name}")
-
-    green = view("stg_green_tripdata", models.stage_green(raw["green_trips"]))
-    yellow = view("stg_yellow_tripdata", models.stage_yellow(raw["yellow_trips"]))
-    fhv = view("stg_fhv_tripdata", models.stage_fhv(raw["fhv_trips"]))
-    zones = view("dim_zones", models.zone_dimension(raw["zone_lookup"]))
-    fact = table("fact_trips", models.trip_fact(green, yellow, zones))
-    fhv_dim = table("dim_fhv_trips", models.fhv_trip_dim(fhv, zones))
-    table("dm_monthly_zone_revenue", marts.monthly_zone_revenue(fact))
-    table("fct_taxi_trips_quarterly_revenue", marts.quarterly_revenue(fact))
-    table("fct_taxi_trips_monthly_fare_p95", marts.monthly_fare_percentiles(fact, year=2020, month=4))
-    table("fct_fhv_monthly_zone_traveltime_p90", marts.route_travel_time_p90(fhv_dim))
-
-    counts = None
-    for name, kind, ns in published:
-        source = _view_name(staging, name) if kind == "view" else f"{target}.{name}"
-        row = spark.table(source).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
-            F.lit(name).alias("object_name"), F.lit(kind).alias("kind"), F.lit(ns).alias("namespace"),
-            "row_count")
-        counts = row if counts is None else counts.unionByName(row)
-    return counts
+    places = {name: ("view", views) for name in STAGING_VIEWS} | {name: ("table", target) for name in TABLES}
+    # The checks of trips look ids up in the zone dimension, so that comes first.
+    order = sorted(STAGING_VIEWS, key=lambda name: name != "dim_zones") + list(TABLES)
+    held_back: set[str] = set()
+    rows = []
+    for name in order:
+        kind, namespace = places[name]
+        inputs, build = TABLES.get(name, ((), None))
+        if held_back & set(inputs):
+            held_back.add(name)
+            rows.append((name, kind, namespace, "skipped", 0, 0, None))
+            continue
+        if build is None:
+            built = create_view(spark, namespace, name, sources)
+        else:
+            built = save_table(build(*(spark.table(f"{places[i][1]}.{i}") for i in inputs)), f"{namespace}.{name}")
+        mine = [c for c in checks if c.model == name]
+        failed = [r.status for r in quality_report(spark, mine, {name: built}, spark.table(f"{views}.dim_zones")).collect()] if mine else []
+        errors, warnings = failed.count("error"), failed.count("warn")
+        if errors:
+            held_back.add(name)
+        rows.append((name, kind, namespace, "published", errors, warnings, built.count()))
+    return spark.createDataFrame(rows, PUBLISHED_SCHEMA)
 
 
 def warehouse_copies(spark: SparkSession, external: DataFrame, namespace: str, plain: str,
