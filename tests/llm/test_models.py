@@ -113,6 +113,14 @@ def test_no_edit_hides_a_benchmark_passage(spark):
         assert found == pytest.approx({k: score for k, (_, score) in chosen.items()})
 
 
+def test_short_benchmark_items_match_unchanged_copies(spark):
+    # Made-up questions of five and three words.
+    items = spark.createDataFrame([(1, "What is the tallest hill?"), (2, "Who was it?")], "item_id long, text string")
+    rows = [(1, "He asked: what is the tallest hill? Nobody knew."), (2, "what is the smallest hill"), (3, "who was it"), (4, "hill tallest the is what")]
+    assert [tuple(r) for r in decontaminate.contaminated(table(spark, rows), items).collect()] == [(1, 1, 1.0)]
+    assert {r.doc_id for r in decontaminate.without_contaminated(table(spark, rows), items).collect()} == {2, 3, 4}
+
+
 def test_quotes_from_anywhere_in_a_long_benchmark_item_are_found(spark):
     item = [f"word{k}" for k in range(300)]
     rows = [(k, f"before it {' '.join(item[k:k + 48])} after it") for k in range(253)]

@@ -35,10 +35,11 @@ class Passages:
     seeds: np.ndarray  # sorted n-gram hashes
     passage: np.ndarray  # of each seed
     place: np.ndarray  # of each seed in its passage
+    least_words: int  # shorter passages match as a whole only
 
     def need(self, least: float) -> np.ndarray:
-        """The score in words that is the share ``least`` of each passage."""
-        return np.ceil(least * self.sizes - 1e-9).astype(np.int64)
+        """The score in words that is the share ``least`` of each passage, or all words of a short one."""
+        return np.where(self.sizes < self.least_words, self.sizes, np.ceil(least * self.sizes - 1e-9)).astype(np.int64)
 
     def shared(self, least: float) -> np.ndarray:
         """How many seeds every alignment of that score has."""
@@ -56,13 +57,13 @@ def _grams(h: np.ndarray) -> np.ndarray:
     return out
 
 
-def _passages(items: list, least_words: int) -> Passages:
+def _passages(items: list, least_words: int, exact_words: int) -> Passages:
     """Items cut into passages of at most PASSAGE_WORDS words, the last of an item as long as the
     others. Each begins in the middle of the one before, so any run of half their length lies whole in one."""
     words = _words(pa.array([i.text for i in items], pa.string()))
     h, owner, rows = words.hashes(), [], []
     for k, (a, b) in enumerate(zip(words.first.tolist(), words.first[1:].tolist(), strict=False)):
-        if b - a >= least_words:
+        if b - a >= min(exact_words, least_words):
             starts = sorted({*range(a, max(a + 1, b - PASSAGE_WORDS + 1), PASSAGE_WORDS // 2), max(a, b - PASSAGE_WORDS)})
             rows += [h[s:min(b, s + PASSAGE_WORDS)] for s in starts]
             owner += [k] * len(starts)
@@ -74,7 +75,7 @@ def _passages(items: list, least_words: int) -> Passages:
     passage = np.repeat(np.arange(len(rows)), [len(g) for g in grams])
     place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])
     order = np.argsort(seeds, kind="stable")
-    return Passages(np.array(owner, np.int64), table, np.array([len(r) for r in rows], np.int64), seeds[order], passage[order], place[order])
+    return Passages(np.array(owner, np.int64), table, np.array([len(r) for r in rows], np.int64), seeds[order], passage[order], place[order], least_words)
 
 
 def _filter(seeds: np.ndarray) -> np.ndarray:
@@ -134,7 +135,7 @@ def _rarest(docs: DataFrame, passages: Passages, least: float) -> Passages:
     rank = np.arange(len(order)) - first[passages.passage[order]]
     limit = passages.sizes - passages.need(least) + passages.shared(least)
     kept = np.sort(order[rank < limit[passages.passage[order]]])
-    return Passages(passages.items, passages.words, passages.sizes, passages.seeds[kept], passages.passage[kept], passages.place[kept])
+    return Passages(passages.items, passages.words, passages.sizes, passages.seeds[kept], passages.passage[kept], passages.place[kept], passages.least_words)
 
 
 def _matches(h: np.ndarray, first: np.ndarray, p: Passages, table: np.ndarray, least: float):
@@ -148,7 +149,8 @@ def _matches(h: np.ndarray, first: np.ndarray, p: Passages, table: np.ndarray, l
     inside = at + SEED_WORDS <= first[document + 1]
     at, document, passage, place = at[inside], document[inside], p.passage[seed[inside]], p.place[seed[inside]]
     # Added and missing words shift an alignment by less than two bands in all.
-    room = np.maximum(p.sizes - p.need(least), 1)
+    need = p.need(least)
+    room = np.maximum(p.sizes - need, 1)
     band = (at - place) // room[passage]
     document, passage, band, place = (np.concatenate(pair) for pair in ((document, document), (passage, passage), (band, band - 1), (place, place)))
     order = np.lexsort((place, band, passage, document))
@@ -164,11 +166,11 @@ def _matches(h: np.ndarray, first: np.ndarray, p: Passages, table: np.ndarray, l
         within = (words >= first[own][:, None]) & (words < first[own + 1][:, None])
         window = np.where(within, h[np.clip(words, 0, len(h) - 1)], np.uint64(1))
         score = align(p.words[which], p.sizes[which], window)
-        good = score >= least
+        good = np.round(score * p.sizes[which]) >= need[which]
         yield from zip(own[good].tolist(), which[good].tolist(), score[good].tolist(), strict=True)
 
 
-def _blocks(docs: DataFrame, benchmark: DataFrame, least_words: int, least: float):
+def _blocks(docs: DataFrame, benchmark: DataFrame, least: float, least_words: int, exact_words: int):
     """The benchmark's passages in blocks of bounded size, each with its items' ids."""
     text = F.col("text").cast("string")
     items = benchmark.where(text.isNotNull()).select(F.col("item_id").cast("long").alias("item_id"), text.alias("text"))
@@ -177,7 +179,7 @@ def _blocks(docs: DataFrame, benchmark: DataFrame, least_words: int, least: floa
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == block)
         own = sorted(own.toLocalIterator(), key=lambda r: (r.item_id is None, r.item_id, r.text))
-        yield docs.sparkSession.sparkContext.broadcast((_rarest(docs, _passages(own, least_words), least), [r.item_id for r in own]))
+        yield docs.sparkSession.sparkContext.broadcast((_rarest(docs, _passages(own, least_words, exact_words), least), [r.item_id for r in own]))
 
 
 def _best(column: pa.Array, p: Passages, table: np.ndarray, least: float) -> dict[tuple[int, int], float]:
@@ -190,18 +192,20 @@ def _best(column: pa.Array, p: Passages, table: np.ndarray, least: float) -> dic
     return best
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, least_words: int = 8) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, least_words: int = 8,
+                 exact_words: int = 4) -> DataFrame:
     """doc_id, item_id and ``score`` of every document that holds a passage of an item.
 
     The score is the best alignment's, from ``least`` to 1 (a whole, unchanged copy). Case
-    and punctuation do not matter. Items with fewer than ``least_words`` words, or a null
-    text, cannot be told from ordinary text and match nothing; long items match by
+    and punctuation do not matter. Items with fewer than ``least_words`` words match
+    unchanged copies only; those with fewer than ``exact_words``, or a null text, cannot be told
+    from ordinary text and match nothing; long items match by
     overlapping passages. Repeated documents or items each match. The benchmark is worked through in
     blocks of bounded size, each against all documents.
     """
     rows = documents_of(docs).select("id", "text")
     found = rows.limit(0).selectExpr("id", "id AS item_id", "0D AS score")
-    for shared in _blocks(rows, benchmark, least_words, least):
+    for shared in _blocks(rows, benchmark, least, least_words, exact_words):
 
         def search(batches, shared=shared):
             p, ids = shared.value
@@ -215,10 +219,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, leas
     return found.select(public_id(), "item_id", "score")
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, least_words: int = 8) -> DataFrame:
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, least_words: int = 8,
+                         exact_words: int = 4) -> DataFrame:
     """The rows of ``docs`` that hold no passage of the benchmark, with all their columns."""
     rows = documents_of(docs).select("id", "text")
-    for shared in _blocks(rows, benchmark, least_words, least):
+    for shared in _blocks(rows, benchmark, least, least_words, exact_words):
 
         def search(batches, shared=shared):
             p, _ = shared.value
