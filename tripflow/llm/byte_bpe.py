@@ -14,7 +14,8 @@ import base64
 import hashlib
 import os
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -27,6 +28,7 @@ from tripflow.llm.text import PrefixHash, chunks, documents_of, mix, public_id
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 CACHED_PIECES = 400_000
+LONG_PIECE = 1000
 
 LETTER, NUMBER, OTHER, SPACE = 0, 1, 2, 3
 # Unicode White_Space.
@@ -166,8 +168,38 @@ class Coder:
         return np.where(self.pairs[at] == key, self.merged[at], 1 << 40)
 
     def merge(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
-        """Byte-pair merging of many pieces at once: every round merges each piece's
-        lowest-ranked pair, the leftmost of equal ones."""
+        """Byte-pair merging: the lowest-ranked pair of a piece first, the leftmost of equal ones."""
+        short = iter(self._merge_together([piece for piece in pieces if len(piece) < LONG_PIECE]))
+        return [next(short) if len(piece) < LONG_PIECE else self._merge_long(piece) for piece in pieces]
+
+    @cached_property
+    def _joined(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.merged.tolist(), strict=True))
+
+    def _merge_long(self, piece: bytes) -> tuple[int, ...]:
+        """One piece, by a heap of its pairs and links between neighbours: its time grows little faster than its length."""
+        ids = self.single[np.frombuffer(piece, np.uint8)].tolist()
+        n, joined = len(ids), self._joined
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        heap = [(joined[key], k, key) for k in range(n - 1) if (key := ids[k] << 32 | ids[k + 1]) in joined]
+        heapify(heap)
+        while heap:
+            rank, k, key = heappop(heap)
+            right = after[k]
+            # A pair that a merge has changed since is passed over.
+            if right >= n or ids[k] < 0 or ids[k] << 32 | ids[right] != key:
+                continue
+            ids[k], ids[right] = rank, -1
+            after[k] = right = after[right]
+            if right < n:
+                before[right] = k
+            for left in (before[k], k):
+                if left >= 0 and after[left] < n and (key := ids[left] << 32 | ids[after[left]]) in joined:
+                    heappush(heap, (joined[key], left, key))
+        return tuple(token for token in ids if token >= 0)
+
+    def _merge_together(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
+        """Many short pieces at once: every round merges one pair of each."""
         if not pieces:
             return []
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
