@@ -180,5 +180,6 @@ def link(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
 def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` left when one document of each group stays, with all their
     columns. Of rows that repeat a doc_id one stays, too."""
-    kept = link(docs, width, percent).where("kept").select(F.col("id").alias("__id")).distinct()
-    return docs.withColumn("__id", own_id()).join(kept, "__id", "left_semi").dropDuplicates(["__id"]).drop("__id")
+    own = max(docs.columns, key=len) + "_id"  # longer than any column's name, so it is none of them
+    kept = link(docs, width, percent).where("kept").select(F.col("id").alias(own)).distinct()
+    return docs.withColumn(own, own_id()).join(kept, own, "left_semi").dropDuplicates([own]).drop(own)
