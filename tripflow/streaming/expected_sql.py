@@ -108,3 +108,8 @@ TRIP_MESSAGE_PUBLISH_SQL = TRIPS_TO_MESSAGES_SQL
 GREEN_TRIP_SESSION_SQL = sessions_sql(f"""SELECT * FROM (SELECT TRY_CAST({_int_text('PULocationID')} AS INTEGER) AS pu,
     TRY_CAST({_int_text('DOLocationID')} AS INTEGER) AS do_, date_trunc('second', lpep_dropoff_datetime AT TIME ZONE 'UTC') AS et FROM green_trips)
   WHERE pu IS NOT NULL AND do_ IS NOT NULL AND et IS NOT NULL""")
+
+HOURLY_ACTIVITY_SQL = f"""SELECT date_trunc('hour', event_time) AS hour_start, PULocationID AS pu_location_id,
+  any_value(borough) AS borough, any_value(zone) AS zone, count(*) AS trip_count,
+  CAST(sum(passenger_count) AS BIGINT) AS passengers, sum(trip_distance) AS distance, sum(tip_amount) AS tips
+FROM ({DECODED_SQL}) LEFT JOIN zone_lookup ON PULocationID = locationid WHERE event_time IS NOT NULL GROUP BY 1, 2"""

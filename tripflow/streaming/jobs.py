@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tripflow.session import fresh_path
 from tripflow.sources.tables import read_table
-from tripflow.streaming import messages, sessions
-from tripflow.streaming.stream import (Topic, close_open_sessions, in_order, publish_messages, read_sessions,
-                                       run_until_drained, start_session_stream)
+from tripflow.streaming import activity, messages, sessions
+from tripflow.streaming.stream import (TOPIC_SCHEMA, Topic, close_open_sessions, in_order, publish_messages,
+                                       read_sessions, run_until_drained, start_session_stream)
 
 
 def trips_to_messages_job(spark: SparkSession, root: str) -> DataFrame:
@@ -60,3 +60,12 @@ def green_trip_session_job(spark: SparkSession, root: str) -> DataFrame:
         run_until_drained(start_session_stream(spark, topic, sink, quarantine, checkpoint, whole_routes=True))
     close_open_sessions(spark, sink, checkpoint)
     return read_sessions(spark, sink)
+
+
+def hourly_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Streams all messages at once into a fresh live table of trips per pickup zone and hour, and reads it."""
+    topic = Topic(path=fresh_path(spark, "messages-topic"), files_per_batch=None)
+    read_table(spark, root, "trip_messages").select(*TOPIC_SCHEMA.fieldNames()).write.parquet(topic.path)
+    table, quarantine, checkpoint = (fresh_path(spark, f"hourly-activity-{name}") for name in ("table", "quarantine", "checkpoint"))
+    run_until_drained(activity.start_activity_stream(spark, topic, table, quarantine, checkpoint))
+    return activity.read_activity(spark, table, read_table(spark, root, "zone_lookup"))

@@ -101,6 +101,14 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
+def start_quarantine_stream(decoded: DataFrame, quarantine_path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Writes the messages that have a ``reason`` to the quarantine table."""
+    return (decoded.where(F.col("reason").isNotNull()).select("msg_offset", "reason", "payload")
+            .writeStream.outputMode("append").format("parquet")
+            .option("checkpointLocation", f"{checkpoint}/quarantine")
+            .trigger(**trigger).start(quarantine_path))
+
+
 def start_session_stream(spark: SparkSession, topic: Topic, sink_path: str, quarantine_path: str,
                          checkpoint: str, available_now: bool = True, whole_routes: bool = False) -> list[StreamingQuery]:
     """Starts the session query and the quarantine query; returns both handles.
@@ -119,11 +127,7 @@ def start_session_stream(spark: SparkSession, topic: Topic, sink_path: str, quar
                 .option("checkpointLocation", f"{checkpoint}/sessions")
                 .foreachBatch(upsert_writer(sink_path, SESSION_KEYS))
                 .trigger(**trigger).start())
-    rejected = (decoded.where(F.col("reason").isNotNull()).select("msg_offset", "reason", "payload")
-                .writeStream.outputMode("append").format("parquet")
-                .option("checkpointLocation", f"{checkpoint}/quarantine")
-                .trigger(**trigger).start(quarantine_path))
-    return [sessions, rejected]
+    return [sessions, start_quarantine_stream(decoded, quarantine_path, checkpoint, trigger)]
 
 
 def _open_sessions(spark: SparkSession, sink_path: str) -> RunLog:
