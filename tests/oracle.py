@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TABLES = ["green_trips", "yellow_trips", "fhv_trips", "zone_lookup", "yellow_trips_2024",
-          "trip_messages", "trip_csv_lines"]
+          "trip_messages", "trip_csv_lines", "fhv_csv_lines"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

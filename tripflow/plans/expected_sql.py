@@ -359,3 +359,18 @@ a AS (SELECT load_month, pickup_zone AS revenue_zone, date_trunc('month', pickup
 SELECT load_month, revenue_zone, revenue_month, service_type, trips_added, CAST(amount_added AS DECIMAL(38,9)) AS amount_added,
   CAST(sum(trips_added) OVER w AS BIGINT) AS total_monthly_trips, CAST(sum(amount_added) OVER w AS DECIMAL(38,9)) AS revenue_monthly_total_amount
 FROM a WINDOW w AS (PARTITION BY revenue_zone, revenue_month, service_type ORDER BY load_month)"""
+
+
+def _trips_sql(service: str, pickup: str, dropoff: str) -> str:
+    return f"""SELECT '{service.capitalize()}' AS service_type, VendorID AS vendorid, {_utc(pickup)} AS pickup_datetime,
+    {_utc(dropoff)} AS dropoff_datetime, PULocationID AS pickup_locationid, DOLocationID AS dropoff_locationid,
+    TRY_CAST(fare_amount AS DECIMAL(38,9)) AS fare_amount, TRY_CAST(total_amount AS DECIMAL(38,9)) AS total_amount, {_MONTH} AS m
+  FROM {service}_trips"""
+
+
+TRIP_VERSION_HISTORY_SQL = f"""WITH v AS (SELECT * EXCLUDE (m), min(m) AS valid_from, count(*) AS copies
+  FROM ({_trips_sql('green', 'lpep_pickup_datetime', 'lpep_dropoff_datetime')}
+  UNION ALL {_trips_sql('yellow', 'tpep_pickup_datetime', 'tpep_dropoff_datetime')}) GROUP BY ALL)
+SELECT * EXCLUDE (copies), min(valid_from) OVER (
+    PARTITION BY service_type, vendorid, pickup_datetime, dropoff_datetime, pickup_locationid, dropoff_locationid
+    ORDER BY valid_from GROUPS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS valid_to, copies FROM v"""

@@ -20,6 +20,7 @@ from tripflow.plans.loads import file_month
 from tripflow.plans.publish import ensure_namespace, publish_models
 from tripflow.plans.revenue_mart import RevenueMart
 from tripflow.plans.staging_views import STAGING_VIEWS
+from tripflow.plans.trip_history import TripHistory
 from tripflow.session import fresh_path, stored
 from tripflow.sources.tables import read_table, reload_table, save_table, table_from_query, write_partitioned
 
@@ -233,3 +234,10 @@ def revenue_mart_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     mart.refresh(trips, zones)
     save_table(mart.table(), f"{ensure_namespace(spark, WORK_NAMESPACE)}.dm_monthly_zone_revenue")
     return mart.history()
+
+
+def trip_version_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """The history of all landed green and yellow trips, built month by month."""
+    history = TripHistory(spark, fresh_path(spark, "trip-history"))
+    history.apply({service: table(spark, root, f"{service}_trips") for service in ("green", "yellow")})
+    return history.table()

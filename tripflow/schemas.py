@@ -22,9 +22,10 @@ FHV_COLUMNS = [
     "DOlocationID", "SR_Flag", "Affiliated_base_number",
 ]
 
-TEXT_COLUMNS = {"VendorID", "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID"}
+TEXT_COLUMNS = {"VendorID", "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID",
+                "dispatching_base_num", "PUlocationID", "DOlocationID", "SR_Flag", "Affiliated_base_number"}
 TIME_COLUMNS = {"tpep_pickup_datetime", "tpep_dropoff_datetime", "lpep_pickup_datetime",
-                "lpep_dropoff_datetime"}
+                "lpep_dropoff_datetime", "pickup_datetime", "dropOff_datetime"}
 INT_COLUMNS = {"passenger_count", "payment_type", "trip_type"}
 
 PICKUP = {"yellow": "tpep_pickup_datetime", "green": "lpep_pickup_datetime"}
@@ -55,11 +56,12 @@ def trip_schema(service: str, profile: str = "float") -> T.StructType:
     ``float``: integers as int, money and distance as double (the landed tables).
     ``decimal``: integers as bigint, money and distance as exact decimal(38,9).
     """
-    if service not in COLUMNS:
+    columns = {**COLUMNS, "fhv": FHV_COLUMNS}
+    if service not in columns:
         raise ValueError(f"unknown service {service!r}")
     if profile not in ("float", "decimal"):
         raise ValueError(f"unknown profile {profile!r}")
-    return T.StructType([_field(c, profile) for c in COLUMNS[service]])
+    return T.StructType([_field(c, profile) for c in columns[service]])
 
 
 ZONE_SCHEMA = T.StructType([
