@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import duration_seconds
+from tripflow.operators.percentiles import exact_percentiles
 
 MONEY_SUMS = [
     ("fare_amount", "revenue_monthly_fare"),
@@ -61,11 +62,7 @@ def monthly_fare_percentiles(fact: DataFrame, year: int | None = None,
                              month: int | None = None) -> DataFrame:
     """Exact interpolated p97, p95 and p90 of valid fares per service, year and month.
 
-    ``percentile`` is exact and interpolates between neighbours. Its partial
-    buffer is a map from distinct fare to count, merged after the shuffle, so
-    memory follows the number of distinct fares of a group (small: fares are
-    cents), not its row count. ``year`` and ``month`` restrict the result to
-    one period; a year is a time range, which reaches the scan.
+    ``year`` and ``month`` restrict the result to one period; a year is a time range, which reaches the scan.
     """
     valid = valid_fares(fact)
     y = F.year("pickup_datetime").cast("long")
@@ -76,21 +73,16 @@ def monthly_fare_percentiles(fact: DataFrame, year: int | None = None,
         valid = valid.where((F.col("pickup_datetime") >= start) & (F.col("pickup_datetime") < end))
     elif month is not None:
         valid = valid.where(m == month)
-    pct = F.percentile(F.col("fare_amount").cast("double"), F.array(*[F.lit(p) for _, p in FARE_PERCENTILES]))
-    out = (valid.groupBy("service_type", y.alias("revenue_year"), m.alias("revenue_month"))
-           .agg(pct.alias("__p")))
-    return out.select("service_type", "revenue_year", "revenue_month",
-                      *[F.col("__p")[i].cast("double").alias(name)
-                        for i, (name, _) in enumerate(FARE_PERCENTILES)])
+    fares = valid.select("service_type", y.alias("revenue_year"), m.alias("revenue_month"), "fare_amount")
+    return exact_percentiles(fares, ["service_type", "revenue_year", "revenue_month"], F.col("fare_amount"), dict(FARE_PERCENTILES), width=1)
 
 
 def route_travel_time_p90(fhv_dim: DataFrame, p: float = 0.9) -> DataFrame:
     """Exact interpolated percentile ``p`` of trip seconds per pickup year, month,
     pickup id and dropoff id. Null ids form groups; negative durations stay;
     null durations are ignored."""
-    secs = duration_seconds("pickup_datetime", "dropoff_datetime").cast("double")
-    return (fhv_dim.groupBy("pickup_year", "pickup_month", "pickup_locationid", "dropoff_locationid")
-            .agg(F.percentile(secs, F.lit(p)).cast("double").alias("p90_trip_duration")))
+    return exact_percentiles(fhv_dim, ["pickup_year", "pickup_month", "pickup_locationid", "dropoff_locationid"],
+                             duration_seconds("pickup_datetime", "dropoff_datetime"), {"p90_trip_duration": p}, width=600)
 
 
 def quarterly_yoy_growth(quarterly: DataFrame, years: tuple[str, ...] = ("2019", "2020")) -> DataFrame:
