@@ -8,6 +8,7 @@ from collections import defaultdict
 
 from tests.llm.conftest import table
 from tripflow.llm import near_duplicates, passage_dedup, suffix_dedup
+from tripflow.llm.repeats import VERSION_BITS
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -90,3 +91,16 @@ def test_regular_long_words_are_told_apart(spark):
     docs = table(spark, [(1, f"{a} {tail}"), (2, f"{b} {tail}"), (3, a), (4, b)])
     assert {r.n_removed for r in passage_dedup.remove_repeats(docs).collect()} == {0}
     assert {r.doc_id: r.component_id for r in near_duplicates.link(docs, width=13).collect()} == {k: k for k in range(1, 5)}
+
+
+def test_pieces_without_a_branch_become_one_path(spark):
+    def at(start):
+        return start << VERSION_BITS
+
+    # Pieces 1, 2 and 3 follow one another in documents 5 and 6; piece 4 follows piece 3 in one of them only.
+    rows = [(1, 5, at(0), 4), (2, 5, at(4), 3), (3, 5, at(7), 6), (4, 5, at(13), 2),
+            (1, 6, at(20), 4), (2, 6, at(24), 3), (3, 6, at(27), 6), (4, 7, at(0), 2), (9, 7, at(5), 1), (9, 7, at(5), 1)]
+    copies = spark.createDataFrame(rows, "content long, id long, place long, n int")
+    found = sorted((r.id, r.place >> VERSION_BITS, r.n) for r in passage_dedup.joined_paths(copies).collect())
+    assert found == [(5, 0, 13), (5, 13, 2), (6, 20, 13), (7, 0, 2), (7, 5, 1), (7, 5, 1)]
+    assert not passage_dedup.joined_paths(copies.limit(0)).collect()

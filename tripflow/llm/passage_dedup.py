@@ -1,10 +1,10 @@
 """Removing passages that an earlier document has, by a compacted De Bruijn graph of words.
 
 Every 13-word window is an edge between its first and last twelve words. Edges that follow
-one another and share their least n-gram travel as one path. Paths are not joined beyond
-that, so a long passage is several of them. A path that stands alike in all its documents
-needs one comparison. Only where paths branch are single edges compared, word by word at
-their places in the source texts.
+one another in a text and share their least n-gram start out as one piece. Where pieces of
+repeated text meet at a node without a branch, they are joined into one path, and each copy
+of a path is one span, however long. Where paths branch, single edges are compared, word by
+word at their places in the source texts.
 """
 
 from __future__ import annotations
@@ -13,10 +13,12 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tripflow.llm.repeats import Sequence, covered, documents_with_repeats
+from tripflow.llm.repeats import VERSION_BITS, Sequence, covered, documents_with_repeats
 from tripflow.llm.text import PrefixHash, Words, chunks, mix, public_id
+from tripflow.session import stored
 
 WIDTH = 13
 
@@ -42,6 +44,32 @@ def earliest(words: np.ndarray, starts: np.ndarray, rank: np.ndarray) -> np.ndar
 WORDS = Sequence(_word_hashes, WIDTH, 5, earliest, within_document=False)
 
 
+def _all_places(place: Column) -> Column:
+    """A fingerprint of the places of all rows in a group. Two sums of 28 bits hold 2**35 rows."""
+    h = F.xxhash64("id", place)
+    low = F.lit((1 << 28) - 1)
+    return F.xxhash64(F.sum(h.bitwiseAND(low)), F.sum(F.shiftrightunsigned(h, 28).bitwiseAND(low)))
+
+
+def joined_paths(copies: DataFrame) -> DataFrame:
+    """The copies of maximal nonbranching paths, from the copies of their pieces.
+
+    Takes and returns ``content``, ``id``, ``place`` and ``n``, the number of edges. A node
+    has no branch if the places where one piece ends are exactly those where another begins.
+    All copies of a path then run alike, so the order of its pieces in one source text is
+    that of the path.
+    """
+    after = F.col("place") + F.shiftleft(F.col("n").cast("long"), VERSION_BITS)
+    pieces = stored(copies.groupBy("content").agg(F.min(F.struct("id", "place", "n")).alias("source"), _all_places(F.col("place")).alias("begins"), _all_places(after).alias("ends"))
+                    .select("content", "source.*", "begins", "ends"), "pieces")
+    before = pieces.select("id", after.alias("place"), F.col("ends").alias("begins")).distinct().withColumn("goes_on", F.lit(True))
+    text = Window.partitionBy("id", F.col("place").bitwiseAND(F.lit((1 << VERSION_BITS) - 1))).orderBy("place")
+    paths = (pieces.join(before, ["id", "place", "begins"], "left")
+             .withColumn("head", F.max(F.when(F.col("goes_on").isNull(), F.col("place"))).over(text))
+             .groupBy("id", "head").agg(F.min_by("content", "place").alias("content"), F.sum("n").cast("int").alias("n")))
+    return copies.drop("n").join(paths.select("content", "n"), "content")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Every document without the words that a 13-word window covers which a document with a smaller doc_id has.
 
@@ -66,5 +94,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([batch.column("id"), *(pa.array(np.array(x, np.int64)) for x in (n, removed)), pa.array(sha, pa.string()), pa.array(kept, pa.binary()).cast(pa.string())],
                                   ["id", "n_words", "n_removed", "kept_sha256", "kept"])
 
-    found = documents_with_repeats(docs, WORDS).select("id", "fp", "text", "spans")
+    found = documents_with_repeats(docs, WORDS, joined_paths).select("id", "fp", "text", "spans")
     return found.mapInArrow(run, "id long, n_words long, n_removed long, kept_sha256 string, kept string").select(public_id(), "n_words", "n_removed", "kept_sha256", "kept")

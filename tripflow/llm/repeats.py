@@ -66,9 +66,12 @@ def _longs(x: np.ndarray) -> pa.Array:
     return pa.array(x.astype(np.uint64, copy=False).view(np.int64))
 
 
-def repeated(docs: DataFrame, kind: Sequence) -> DataFrame:
+def repeated(docs: DataFrame, kind: Sequence, joined: Callable[[DataFrame], DataFrame] = lambda copies: copies) -> DataFrame:
     """``id``, ``version``, ``start`` and ``n`` of runs of windows that occur earlier in the
-    corpus (a smaller id or, if that counts, an earlier start), for rows of :func:`documents_of`."""
+    corpus (a smaller id or, if that counts, an earlier start), for rows of :func:`documents_of`.
+
+    ``joined`` may make fewer, longer runs of the stretches that go as a whole (``content``, ``id``, ``place``, ``n``).
+    """
     spark = configure(docs.sparkSession)
 
     def cut(batches):
@@ -100,7 +103,7 @@ def repeated(docs: DataFrame, kind: Sequence) -> DataFrame:
     if kind.within_document:
         later = later | (F.col("place") > F.col("first.place"))
     later = later | F.col("settled")
-    whole = rows.where(later).select("id", "place", F.lit(0).alias("skip"), "n")
+    whole = joined(rows.where(later).select("content", "id", "place", "n")).select("id", "place", F.lit(0).alias("skip"), "n")
 
     # One copy of each different stretch in the mixed groups; others in its document share its fate.
     models = rows.where("mixed").where(~later)
@@ -195,6 +198,6 @@ def covered(batch: pa.RecordBatch, first: np.ndarray, width: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def documents_with_repeats(docs: DataFrame, kind: Sequence) -> DataFrame:
+def documents_with_repeats(docs: DataFrame, kind: Sequence, joined: Callable[[DataFrame], DataFrame] = lambda copies: copies) -> DataFrame:
     rows = documents_of(docs)
-    return with_spans(rows, repeated(rows, kind))
+    return with_spans(rows, repeated(rows, kind, joined))
