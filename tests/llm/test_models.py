@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -138,10 +140,29 @@ def test_personal_data(spark, docs):
     assert [(s.kind, text[s.start:s.end]) for s in rows[1].base] == [
         ("email", "a.b+c@mail.example.com"), ("phone", "+1 (017) 555-7713"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111")]
     assert rows[2].spans == []
+    assert rows[3].base == [] and [(s.kind, s.start, s.end) for s in rows[3].spans] == [("phone", 11, 25)]
     redacted = pii.redact(table(spark, [(1, text), (2, None)]), tagger).orderBy("doc_id").collect()
     assert redacted[0].text.startswith("mail <EMAIL> or call <PHONE>, from <IP> not") and redacted[1].text is None
 
 
+def test_secret_keys_are_found_without_labelled_ones(spark, docs):
+    # Made-up keys of two kinds between real texts; every other text gets one.
+    r = random.Random(9)
+    plain = [t.text[:300] for t in docs.where("length(text) > 300 AND NOT text RLIKE '[0-9a-fA-F]{20}'").orderBy("doc_id").limit(200).collect()]
+    keys = ["".join(r.choice(("0123456789abcdef", string.ascii_letters + string.digits)[k % 4 == 0]) for _ in range(r.choice([24, 32, 40]))) for k in range(200)]
+    texts = [f'{t} key = "{key}" {t}' if k % 2 == 0 else t for k, (t, key) in enumerate(zip(plain, keys, strict=True))]
+    tagger = pii.train(docs)
+    found = {row.doc_id: [texts[row.doc_id][s.start:s.end] for s in row.spans if s.kind == "secret"] for row in pii.find(table(spark, list(enumerate(texts))), tagger).collect()}
+    assert sum(found[k] == [keys[k]] for k in range(0, 200, 2)) >= 95
+    assert sum(bool(found[k]) for k in range(1, 200, 2)) == 0
+    one = table(spark, [(1, texts[2]), (2, None)])
+    assert keys[2] not in pii.redact(one, tagger).where("doc_id = 1").first().text
+    digest = {row.doc_id: row for row in pii.digests(one, tagger).collect()}
+    start = texts[2].index(keys[2])
+    assert digest[1].secrets == f"secret:{start}:{start + len(keys[2])}" and "secret" not in digest[1].spans
+    assert (digest[2].n_found, digest[2].secrets, digest[2].spans) == (0, "", "")
+
+
 def test_odd_rows_have_defined_results(spark, odd_rows):
     docs, none = table(spark, odd_rows), table(spark, odd_rows).limit(0)
     marks = spark.createDataFrame([(1, 0), (None, 1)], "doc_id long, toxic int")

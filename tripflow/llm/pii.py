@@ -1,8 +1,8 @@
-"""Personal data in texts: e-mail and IP addresses, card and phone numbers.
+"""Personal data in texts: e-mail and IP addresses, card and phone numbers, and secret keys.
 
 Exact rules find the written forms that can be stated. A character tagger (bidirectional
 LSTM with CRF transitions) trained on labelled spans adds spans that the rules miss, such
-as phone numbers without a country prefix. It reads overlapping windows; where
+as phone numbers without a country prefix, and alone finds secret keys. It reads overlapping windows; where
 windows overlap, each character takes its tag from the window it stands deepest in.
 """
 
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tripflow.llm.tagger import Tagger
 from tripflow.llm.text import chunks, documents_of, public_id
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")  # the rules find all but the last
+SECRET = KINDS.index("secret")
 WIDTH, STRIDE = 96, 48
 # Input classes: single signs that matter, then digits, lower-case, upper-case, other white space, the rest.
 SIGNS = "@.-+() _%,:\"="
@@ -30,6 +31,7 @@ _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
+_KEY_SIGNS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_-")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOCAL_SIGN = np.zeros(128, bool)
 _LOCAL_SIGN[[ord(c) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"]] = True
@@ -134,13 +136,52 @@ def without_prefix(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return x, y
 
 
+def unlabelled_keys(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Which windows have an unlabelled word that goes from digits to letters or back three times or more.
+
+    It may be a key, which the rules don't label, so such a window is no example of plain text.
+    """
+    digit, letter = (x == DIGIT) & (y == 0), ((x == LOWER) | (x == UPPER)) & (y == 0)
+    change = np.pad((digit[:, 1:] & letter[:, :-1]) | (letter[:, 1:] & digit[:, :-1]), ((0, 0), (1, 0)))
+    total = np.cumsum(change, axis=1)
+    before = np.maximum.accumulate(np.where(digit | letter, 0, total), axis=1)
+    return (total - before >= 3).any(1)
+
+
+def with_secrets(x: np.ndarray, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
+    """Copies of windows with a random key of 20 to 64 signs written into each, at any place, also across an end.
+
+    Keys are hexadecimal in one case, or mix digits with letters of both cases; half are
+    quoted. Their labels need no text that holds real secrets.
+    """
+    r = np.random.default_rng(seed)
+    x, y = x.copy(), np.zeros_like(x)
+    for own, tags in zip(x, y, strict=True):
+        size = int(r.integers(20, 65))
+        shares = ((10, 6, 0), (10, 0, 6), (10, 26, 26), (10, 26, 26))[r.integers(4)]
+        key = r.choice([DIGIT, LOWER, UPPER], size, p=np.array(shares) / sum(shares))
+        start = int(r.integers(8 - size, WIDTH - 8))
+        a, b = max(start, 0), min(start + size, WIDTH)
+        own[a:b], tags[a:b] = key[a - start:b - start], SECRET + 1
+        around = SIGNS.index('"') if r.random() < 0.5 else SIGNS.index(" ")
+        if a == start and a > 0:
+            own[a - 1] = around
+        if b == start + size and b < WIDTH:
+            own[b] = around
+    return x, y
+
+
 def train(docs: DataFrame, limit: int = 800) -> Tagger | None:
     """A tagger trained on the labelled windows of ``docs``; None when no text has a labelled span."""
     x, y = labelled_windows(docs, limit)
+    sure = ~unlabelled_keys(x, y)
+    x, y = x[sure], y[sure]
     if not y.any():
         return None
     more_x, more_y = without_prefix(x, y)
-    return Tagger(SYMBOLS, len(KINDS) + 1).fit(np.vstack([x, more_x]), np.vstack([y, more_y]))
+    plain = x[~y.any(1)]
+    keys_x, keys_y = with_secrets(plain if len(plain) else x)
+    return Tagger(SYMBOLS, len(KINDS) + 1).fit(np.vstack([x, more_x, keys_x]), np.vstack([y, more_y, keys_y]))
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
@@ -169,9 +210,20 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     return out
 
 
+def _whole_key(text: str, start: int, end: int) -> tuple[int, int]:
+    """The run of letters, digits, underscores and hyphens around a part of a key."""
+    while start > 0 and text[start - 1] in _KEY_SIGNS:
+        start -= 1
+    while end < len(text) and text[end] in _KEY_SIGNS:
+        end += 1
+    return start, end
+
+
 def _plausible(text: str, span: Span) -> bool:
     """Whether a tagged span has what its kind cannot do without."""
     own = text[span[0]:span[1]]
+    if span[2] == SECRET:
+        return 20 <= len(own) <= 512 and set(own) <= _KEY_SIGNS and len(own) // 16 <= len(_digits(own)) < len(own) - 3
     digits = len(_digits(own))
     return (re.fullmatch(r"[^\s@]+@[^\s@]+\.[^\s@]+", own) is not None, re.fullmatch(r"\d{1,3}(\.\d{1,3}){3}", own) is not None,
             12 <= digits <= 19 and _luhn(_digits(own)), 9 <= digits <= 15 and re.fullmatch(r"(?!\d{4}-\d\d-\d\d)[+(]?[0-9][0-9 ().-]+[0-9]", own) is not None)[span[2]]
@@ -182,8 +234,18 @@ def all_spans(texts: list[str], tagger: Tagger | None) -> list[tuple[list[Span],
     out = []
     for text, more in zip(texts, tagged_spans(texts, tagger) if tagger else [[] for _ in texts], strict=True):
         base = rule_spans(text)
-        taken = base
+        taken, done = base, 0
         for start, end, kind in more:
+            if kind == SECRET:
+                # Parts of one key are one span. Digits inside it may look like a number of another kind.
+                if start >= done:
+                    start, done = _whole_key(text, start, end)
+                    if _plausible(text, (start, done, kind)) and not any(a < done and start < b and (a < start or b > done) for a, b, _ in base):
+                        taken = [*taken, (start, done, kind)]
+                continue
+            # A number is never cut; beyond 20 more digits it is none of the kinds.
+            start -= len(re.search("[0-9]*$", text[max(0, start - 20):start])[0]) if "0" <= text[start] <= "9" else 0
+            end += len(re.match("[0-9]*", text[end:end + 20])[0]) if "0" <= text[end - 1] <= "9" else 0
             while start < end and text[start].isspace():
                 start += 1
             while end > start and text[end - 1] in " .,-(":
@@ -209,12 +271,15 @@ def find(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
 
 
 def digests(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
-    """Counts by kind and a checksum of the rules' spans, and all spans as text."""
+    """Counts by kind and a checksum of the rules' spans, and all spans of personal data as
+    text; then the secret keys likewise, and how many spans there are in all."""
     def row(text, base, spans):
         kinds = [k for _, _, k in base]
-        return *(kinds.count(k) for k in range(len(KINDS))), hashlib.sha256(_written(base).encode()).hexdigest(), _written(spans)
+        secrets = [s for s in spans if s[2] == SECRET]
+        return (*(kinds.count(k) for k in range(SECRET)), hashlib.sha256(_written(base).encode()).hexdigest(),
+                _written([s for s in spans if s[2] != SECRET]), _written(secrets), len(spans))
 
-    return _mapped(docs, tagger, ", ".join(f"n_{k} long" for k in KINDS) + ", base_sha256 string, spans string", row)
+    return _mapped(docs, tagger, ", ".join(f"n_{k} long" for k in KINDS[:SECRET]) + ", base_sha256 string, spans string, secrets string, n_found long", row)
 
 
 def redact(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
