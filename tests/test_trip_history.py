@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import rows
+from tripflow.plans import trip_history
 from tripflow.plans.fhv_travel import publish_travel_times, slowest_dropoffs
 from tripflow.plans.trip_history import TripHistory
 from tripflow.session import fresh_path
@@ -43,6 +44,16 @@ def test_later_months_close_versions_and_months_apply_once(spark):
         history.apply(_landed(spark, ("1", 1.0, "2019-04")))
 
 
+def test_months_compare_only_trips_with_several_versions(spark, monkeypatch):
+    compared = []
+    versions = trip_history._versions
+    monkeypatch.setattr(trip_history, "_versions", lambda entries: compared.append(entries) or versions(entries))
+    once = [(f"once {k}", 5.0, month) for k in range(20) for month in ("2019-05", "2019-06")]
+    trips = _landed(spark, *once, ("1", 9.5, "2019-05"), ("1", 10.5, "2019-06"), ("2", 8.0, "2019-05"), ("2", float("nan"), "2019-06"))
+    TripHistory(spark, fresh_path(spark, "history")).apply(trips)
+    assert [{r.vendorid for r in entries.collect()} for entries in compared] == [{"1", "2"}] * 2
+
+
 def test_equal_travel_times_share_a_rank(spark):
     zones = spark.createDataFrame([(1, "Queens", "A"), (2, "Bronx", "B"), (3, "Bronx", "C"), (4, "Bronx", "D"), (264, "Unknown", "NA")],
                                   "locationid long, borough string, zone string")

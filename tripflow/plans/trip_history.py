@@ -1,8 +1,9 @@
 """Every version of a trip that was resent with other amounts, and the load months in which it held.
 
 The stored table only grows: each load month adds what it saw and which earlier versions it
-closed. A version's row is the sum of its entries, so a month costs what it brings plus a
-look at the stored trips of the same pickup months.
+closed. A version's row is the sum of its entries. Only trips with several versions can have
+one closed. They are found once for all months to apply, so a month costs what it brings plus
+a look at these few trips.
 """
 
 from __future__ import annotations
@@ -10,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import to_decimal
 from tripflow.plans.loads import file_month
 from tripflow.schemas import DROPOFF, PICKUP
-from tripflow.session import configure, fresh_path
+from tripflow.session import configure, fresh_path, stored
 from tripflow.sources.runs import RunLog
 
 TRIP = ["service_type", "vendorid", "pickup_datetime", "dropoff_datetime", "pickup_locationid", "dropoff_locationid"]
@@ -42,6 +43,16 @@ def _versions(entries: DataFrame) -> DataFrame:
         F.min("valid_from").alias("valid_from"), F.min("valid_to").alias("valid_to"), F.sum("copies").alias("copies"))
 
 
+def _with_several_versions(entries: DataFrame) -> DataFrame:
+    """The entries of the trips that have more than one fare or total; null is one of its own."""
+    trip = Window.partitionBy(*TRIP)
+    rows = F.count(F.lit(1)).over(trip)
+    differs = reduce(Column.__or__, (
+        F.coalesce(F.min(c).over(trip) != F.max(c).over(trip), F.lit(False)) | F.count(c).over(trip).between(1, rows - 1)
+        for c in ("fare_amount", "total_amount")))
+    return entries.withColumn("differs", differs).where("differs").drop("differs")
+
+
 class TripHistory:
     """The history of green and yellow trips, stored in the folder ``path``.
 
@@ -79,15 +90,23 @@ class TripHistory:
         fresh = [month for month in sorted(pickup_months) if _mark(month) not in done]
         if fresh and _mark(fresh[0]) < max(done, default=0):
             raise ValueError(f"load month {fresh[0]} is older than the last one in the history")
+        if fresh:
+            resent = self._resent(counted.where(F.col("load_month").isin(fresh)).drop("load_month"), {m for f in fresh for m in pickup_months[f]})
         for month in fresh:
-            self._apply_month(month, counted.where(F.col("load_month") == month).drop("load_month"), pickup_months[month])
+            self._apply_month(month, counted.where(F.col("load_month") == month).drop("load_month"), resent)
         return fresh
 
-    def _apply_month(self, month: str, seen: DataFrame, pickup_months: list[str | None]) -> None:
-        # Stored entries are sorted by pickup month, so this filter skips most of their row groups.
+    def _resent(self, seen: DataFrame, pickup_months: set[str | None]) -> DataFrame:
+        """What the history and the months to apply have of trips with several versions."""
+        # Stored entries are sorted by pickup month, so this filter can skip row groups.
         same_months = F.col("pickup_month").isin([m for m in pickup_months if m is not None])
-        stored = self._entries().where(same_months | F.col("pickup_month").isNull() if None in pickup_months else same_months)
-        versions = _versions(stored.unionByName(seen))
+        known = self._entries().where(same_months | F.col("pickup_month").isNull() if None in pickup_months else same_months)
+        return stored(_with_several_versions(known.unionByName(seen)), "resent-trips")
+
+    def _apply_month(self, month: str, seen: DataFrame, resent: DataFrame) -> None:
+        # Closing entries lie in files of their own, so this filter skips all others.
+        closings = self._entries().where(F.col("valid_to").isNotNull())
+        versions = _versions(resent.where(F.col("valid_from") <= month).unionByName(closings))
         changed = versions.where(F.col("valid_from") == month).select(*(F.col(c).alias(f"__{c}") for c in TRIP)).distinct()
         open_before = versions.where((F.col("valid_from") < month) & F.col("valid_to").isNull())
         closed = open_before.join(changed, _same(open_before, changed, TRIP), "left_semi").select(
