@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import table
 from tripflow.llm import ranked_search
@@ -49,6 +50,13 @@ def test_best_documents_are_those_of_a_full_scan(spark, k, block):
     assert sorted(tuple(row) for row in found.collect()) == expected(docs, items, k)
 
 
+def test_index_files_hold_few_blocks(spark):
+    docs = table(spark, [(i, f"w{i} " * 50) for i in range(40)]).coalesce(1)
+    index = ranked_search.index(docs, block_bytes=200)
+    sizes = [r["count"] for r in index.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) >= 20 and max(sizes) <= ranked_search.FILE_BLOCKS
+
+
 def test_odd_rows_and_empty_tables(spark, odd_rows):
     docs = table(spark, odd_rows)
     items = docs.withColumnRenamed("doc_id", "item_id")

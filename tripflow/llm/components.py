@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tripflow.session import fresh_path
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the session's shared work folder and read back, its lineage cut."""
-    df.write.parquet(path := fresh_path(df.sparkSession, name))
+def stored(df: DataFrame, name: str, **options) -> DataFrame:
+    """``df`` written once to the session's shared work folder, with the writer's ``options``, and read back, its lineage cut."""
+    df.write.options(**options).parquet(path := fresh_path(df.sparkSession, name))
     return df.sparkSession.read.parquet(path)
 
 

@@ -26,6 +26,7 @@ from tripflow.session import configure
 BLOCK_BYTES = 4 << 20
 QUERY_BYTES = 4 << 20
 PAIRED_TERMS = 48
+FILE_BLOCKS = 8
 INDEX = "ids array<long>, sizes array<long>, terms array<long>, ends array<int>, places array<int>, counts array<int>"
 
 
@@ -63,7 +64,8 @@ def index(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
             kinds = [pa.int64()] * 3 + [pa.int32()] * 3
             yield pa.record_batch([pa.array([x], pa.list_(kind)) for x, kind in zip(row, kinds, strict=True)], ["ids", "sizes", "terms", "ends", "places", "counts"])
 
-    return stored(documents_of(docs).select("id", "text").mapInArrow(run, INDEX), "search-index")
+    # Spark decodes up to a file's rows at once, and a row is a whole block, so files hold few.
+    return stored(documents_of(docs).select("id", "text").mapInArrow(run, INDEX), "search-index", maxRecordsPerFile=FILE_BLOCKS)
 
 
 @dataclass
