@@ -58,6 +58,24 @@ def test_decoding_reasons_and_types(spark):
     assert trips[8].lpep_dropoff_datetime is None
 
 
+def test_values_of_other_json_types_are_null(spark):
+    # Made-up values for every field that holds a number, and the whole and plain number read from each.
+    kinds = {"7": (7, 7.0), "7.0": (7, 7.0), "7e0": (7, 7.0), "7.5": (None, 7.5), "-3": (-3, -3.0), "3000000000": (None, 3e9), "1e300": (None, 1e300),
+             '"7"': (None, None), "true": (None, None), "null": (None, None), "[7]": (None, None), '{"a": 7}': (None, None)}
+    texts = ['\t\r\n {"lpep_dropoff_datetime": "2019-10-01 00:10:00", "lpep_pickup_datetime": %s, "PULocationID": %s, "tip_amount": %s}' % (v, v, v) for v in kinds]
+    found = sorted(messages.decode_messages(topic_rows(spark, texts)).collect(), key=lambda r: r.msg_offset)
+    assert [(r.PULocationID, r.tip_amount) for r in found] == list(kinds.values())
+    assert [r.lpep_pickup_datetime for r in found if r.lpep_pickup_datetime is not None] == ["7"]
+    assert {(r.reason, r.DOLocationID, r.trip_distance) for r in found} == {(None, None, None)}
+
+
+def test_decoding_reads_only_the_selected_fields(spark):
+    decoded = messages.decode_messages(topic_rows(spark, [payload("2019-10-01 00:10:00")]))
+    plan = decoded.where("reason is null").select("event_time", "PULocationID")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 1 and "$[0].PULocationID" in plan
+    assert not any(f"$[0].{k}" in plan for k in ("lpep_pickup_datetime", "DOLocationID", "passenger_count", "trip_distance", "tip_amount"))
+
+
 def _valid(spark, times, route=(1, 2)):
     return messages.valid_trips(topic_rows(spark, [payload(t, *route) for t in times]))
 

route_session_stream: decode only the message fields that are read

Symptom: The session stream spends most of its task CPU on decoding JSON messages, although it needs only the dropoff time and the two location ids.
Evidence: A CPU profile put nearly half of the task samples in variant lookups. All seven fields were read for every message by both queries of the stream, and the type check of a message spelled out the schema of the whole object.
Fix: The parsed message leaves the decoding with its time and reason only; the other fields are read after it, so unselected ones are pruned and messages filtered out by their reason are not decoded further. Numbers are converted once instead of three times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1009 -> 789 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 1918 -> 1388 s, shuffle 1.87 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.03 GB, longest task 54 -> 21 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 861 -> 970 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -14,7 +14,6 @@ from tripflow.functions import digits_to_long, timestamp_text
 from tripflow.schemas import MESSAGE_FIELDS
 
 EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*|FLOAT|DOUBLE)$"
 
 
 def _no_nan(c: Column) -> Column:
@@ -43,13 +42,9 @@ def _text(x: Column) -> Column:
     return F.when(F.schema_of_variant(x) == "STRING", F.try_variant_get(x, "$", "string"))
 
 
-def _whole_int(x: Column) -> Column:
-    d = F.try_variant_get(x, "$", "double")
-    return F.when(F.schema_of_variant(x).rlike(NUMERIC_TYPES) & (d == F.floor(d)), d.try_cast("int"))
-
-
-def _double(x: Column) -> Column:
-    return F.when(F.schema_of_variant(x).rlike(NUMERIC_TYPES), F.try_variant_get(x, "$", "double"))
+def _number(x: Column) -> Column:
+    # Of the other JSON types, only text and booleans would turn into a number.
+    return F.when(~F.schema_of_variant(x).isin("STRING", "BOOLEAN"), F.try_variant_get(x, "$", "double"))
 
 
 def event_time_of(text: Column) -> Column:
@@ -57,7 +52,6 @@ def event_time_of(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_TEXT), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
-TEXT_FIELDS = ["lpep_pickup_datetime", "lpep_dropoff_datetime"]
 INT_FIELDS = ["PULocationID", "DOLocationID", "passenger_count"]
 DOUBLE_FIELDS = ["trip_distance", "tip_amount"]
 
@@ -71,34 +65,38 @@ def decode_messages(raw: DataFrame, payload: str = "payload", keep: tuple[str, .
 
     The stages are separate projections whose outputs are each used several
     times, so the optimizer keeps them apart: every payload is parsed once
-    and every key is looked up once. The decoded record leaves through a
-    one-row ``inline``, so a filter on it (such as on ``reason``) stays above
-    the decoding instead of being pushed down and re-parsing the payload.
+    and every key is looked up once. The parsed message, its time and its reason
+    leave through a one-row ``inline``, so a filter on ``reason`` stays above the
+    parsing instead of being pushed down and repeating it. The other fields are read after that,
+    so a reader pays only for the fields it selects, of the messages it keeps.
     """
     keep = list(keep)
     # The parser stops after the first value. Inside an array with an end mark, anything
     # after the object breaks the array or moves the mark.
     framed = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit(',"#end#"]')))
     parsed = raw.select(*keep, F.col(payload).alias("payload"), framed.alias("__v"))
-    whole = ((F.try_variant_get("__v", "$[1]", "string") == "#end#") & F.try_variant_get("__v", "$[2]", "variant").isNull()
-             & F.schema_of_variant(F.try_variant_get("__v", "$[0]", "variant")).startswith("OBJECT"))
-    parts = parsed.select(
-        *keep, "payload",
-        F.coalesce(whole, F.lit(False)).alias("__obj"),
-        *[F.try_variant_get("__v", f"$[0].{k}", "variant").alias(f"__{k}") for k in MESSAGE_FIELDS])
-    obj = F.col("__obj")
-    values = parts.select(
-        *keep, "payload", obj.alias("__obj"),
-        *[F.when(obj, _text(F.col(f"__{k}"))).alias(k) for k in TEXT_FIELDS],
-        *[F.when(obj, _whole_int(F.col(f"__{k}"))).alias(k) for k in INT_FIELDS],
-        *[F.when(obj, _double(F.col(f"__{k}"))).alias(k) for k in DOUBLE_FIELDS])
-    event_time = F.when(F.col("__obj"), event_time_of(F.col("lpep_dropoff_datetime")))
+    # In valid JSON, a value that begins with a brace is an object.
+    whole = (F.ltrim("payload", F.lit(" \t\r\n")).startswith("{") & (F.try_variant_get("__v", "$[1]", "string") == "#end#")
+             & F.try_variant_get("__v", "$[2]", "variant").isNull())
+
+    def field(name: str) -> Column:
+        return F.try_variant_get("__v", f"$[0].{name}", "variant")
+
+    dropoff = "lpep_dropoff_datetime"
+    timed = (parsed.select("*", F.coalesce(whole, F.lit(False)).alias("__obj"), field(dropoff).alias(dropoff))
+             .withColumn(dropoff, F.when(F.col("__obj"), _text(F.col(dropoff))))
+             .withColumn("event_time", event_time_of(F.col(dropoff))))
     reason = (F.when(F.col("payload").isNull(), "null_payload")
               .when(~F.col("__obj"), "not_json")
               .when(F.col("event_time").isNull(), "bad_event_time"))
-    timed = values.withColumn("event_time", event_time)
-    record = F.struct(*[F.col(c) for c in keep], "payload", *MESSAGE_FIELDS, "event_time", reason.alias("reason"))
-    return timed.select(F.inline(F.array(record)))
+    record = F.struct(*[F.col(c) for c in keep], "payload", F.when(F.col("__obj"), F.col("__v")).alias("__v"), dropoff,
+                      "event_time", reason.alias("reason"))
+    pickup, numbers = "lpep_pickup_datetime", [*INT_FIELDS, *DOUBLE_FIELDS]
+    return (timed.select(F.inline(F.array(record)))
+            .withColumns({k: field(k) for k in (pickup, *numbers)})
+            .withColumns({pickup: _text(F.col(pickup)), **{k: _number(F.col(k)) for k in numbers}})
+            .withColumns({k: F.when(F.col(k) == F.floor(k), F.col(k).try_cast("int")) for k in INT_FIELDS})
+            .select(*keep, "payload", *MESSAGE_FIELDS, "event_time", "reason"))
 
 
 def messages_to_trips(raw: DataFrame) -> DataFrame:
