@@ -37,7 +37,8 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: Column, fractio
     def holds(rank: Column) -> Column:
         return (F.col("__before") <= rank) & (rank < F.col("__before") + F.col("__n"))
 
-    wanted = bins.where(reduce(Column.__or__, (holds(r) for pair in ranks.values() for r in pair)))
+    # A group without values has one bin. It stays for the group's row of nulls, so the bins are dealt out to their groups only once.
+    wanted = bins.where(reduce(Column.__or__, (holds(r) for pair in ranks.values() for r in pair), F.col("__total") == 0))
     wanted = wanted.select(*(F.col(k).alias(f"__key_{k}") for k in keys), F.col("__bin").alias("__wanted"), F.col("__before").alias("__start"), "__total")
     same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in keys), F.col("__bin") == F.col("__wanted"))
     within = Window.partitionBy(*keys, "__bin").orderBy("__value").rowsBetween(Window.unboundedPreceding, -1)
@@ -46,5 +47,4 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: Column, fractio
         F.max(F.when(holds(rank), F.col("__value"))).alias(f"__{end}_{name}")
         for name, pair in ranks.items() for end, rank in zip(("low", "high"), pair, strict=True)))
     low, high = ({name: F.col(f"__{end}_{name}") for name in fractions} for end in ("low", "high"))
-    out = found.select(*keys, *((low[n] + (place[n] - ranks[n][0]) * (high[n] - low[n])).alias(n) for n in fractions))
-    return out.unionByName(bins.where("__total = 0").select(*keys, *(F.lit(None).cast("double").alias(n) for n in fractions)))
+    return found.select(*keys, *((low[n] + (place[n] - ranks[n][0]) * (high[n] - low[n])).alias(n) for n in fractions))
