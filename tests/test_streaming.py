@@ -194,6 +194,18 @@ def test_state_store_choice_is_left_to_an_explicit_setting(spark):
             spark.conf.unset(key)
 
 
+def test_state_rows_are_counted_only_on_request(spark):
+    from tripflow.streaming.stream import COUNT_STATE_ROWS, use_rocksdb_state
+
+    spark.conf.unset(COUNT_STATE_ROWS)
+    use_rocksdb_state(spark)
+    assert spark.conf.get(COUNT_STATE_ROWS) == "false"
+    spark.conf.set(COUNT_STATE_ROWS, "true")
+    use_rocksdb_state(spark)
+    assert spark.conf.get(COUNT_STATE_ROWS) == "true"
+    spark.conf.unset(COUNT_STATE_ROWS)
+
+
 def test_compacted_table_reads_the_same_and_ignores_replays(spark):
     path = fresh_path(spark, "sink")
     write = upsert_writer(path, ["k"])

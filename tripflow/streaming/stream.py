stream_quarantine_table: streams no longer count their state rows

Symptom: The stream that writes the quarantine table spends much of its CPU on session state.
Evidence: RocksDB looked up every key before each write, only to report the total number of state rows in the query's progress.
Fix: The counting is off unless the session configures it. Progress reports then lack that total; results and checkpoints stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 922 -> 828 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 1725 -> 1197 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.82 GB, longest task 47 -> 23 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 850 -> 841 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -88,17 +88,19 @@ def session_counts(trips: DataFrame, gap: str = "5 minutes", delay: str = "5 sec
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keeps streaming state in RocksDB (off the JVM heap) unless a provider is configured.
 
     A checkpoint remembers its provider, so this must hold from a query's
-    first run on.
+    first run on. State rows are not counted unless that is configured: RocksDB would look up
+    every key before writing it, only to report the total in the query's progress.
     """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
+    for key, value in (("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER), (COUNT_STATE_ROWS, "false")):
+        if not spark.conf.get(key, None):
+            spark.conf.set(key, value)
 
 
 def start_quarantine_stream(decoded: DataFrame, quarantine_path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
